@@ -39,18 +39,20 @@ def reject_reason() -> "F.Column":
 def valid_transactions(payments: DataFrame) -> DataFrame:
     """Valid rows, one per ``seq``.
 
-    Redelivered copies share a ``seq`` and are identical, so any copy may be
-    kept.  The dedup shuffles by ``seq`` after a map-side partial dedup; a
-    ``seq`` has at most a few copies, so it cannot skew.  Everything else,
+    Redelivered copies share a ``seq`` and are identical in every column, so
+    dropping exact repeats keeps one copy per ``seq``; as a plain ``distinct``
+    it runs as a hash aggregate with a map-side partial dedup.  A ``seq`` has
+    at most a few copies, so the shuffle cannot skew.  Everything else,
     including NaN, negative and huge amounts and odd user spellings, passes.
     """
-    return payments.filter(is_valid()).dropDuplicates(["seq"]).select(*TRANSACTION_COLUMNS)
+    return payments.filter(is_valid()).select(*TRANSACTION_COLUMNS).distinct()
 
 
 def rejected_payments(payments: DataFrame) -> DataFrame:
     """Quarantined rows, one per ``seq``, with the reason."""
     return (
         payments.filter(~is_valid())
-        .dropDuplicates(["seq"])
+        .select(*TRANSACTION_COLUMNS)
+        .distinct()
         .select(*TRANSACTION_COLUMNS, reject_reason().alias("reason"))
     )
