@@ -30,16 +30,16 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared folder for job outputs.
 
-    Jobs write their tables, stream checkpoints and carried state below it,
-    so executors on any node can read them and a lost executor loses nothing.
+    ``spark.checkpoint.dir`` when the session names one, otherwise a folder
+    inside the session's table warehouse (``spark.sql.warehouse.dir``).  Jobs
+    write their tables, stream checkpoints and carried state below it, so
+    executors on any node can read them and a lost executor loses nothing.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rollstats_jobs"
     return folder.rstrip("/")
 
 

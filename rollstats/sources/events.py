@@ -21,6 +21,21 @@ def epoch_ms_floor(ts_ntz: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long")
 
 
+def as_transactions(df: DataFrame, seq: Column, user: Column, amount: Column, ts_ms: Column,
+                    arrival_ms: Column | None = None) -> DataFrame:
+    """Typed transactions from any table: pick the columns, drop incomplete rows.
+
+    Rows missing the user, amount or event time are dropped; ``arrival_ms``
+    defaults to the event time.  Repeats are the caller's to remove, on the
+    source's own identity.
+    """
+    picked = df.select(seq.cast("long").alias("seq"), user.cast("string").alias("user_id"),
+                       amount.cast("double").alias("amount"), ts_ms.cast("long").alias("ts_ms"),
+                       (ts_ms if arrival_ms is None else arrival_ms).cast("long").alias("arrival_ms"))
+    return picked.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull()
+                         & F.col("ts_ms").isNotNull())
+
+
 def events_as_transactions(events: DataFrame) -> DataFrame:
     """Typed transactions from an events table.
 
@@ -29,14 +44,8 @@ def events_as_transactions(events: DataFrame) -> DataFrame:
     event id, the user key is ``'user' || user_id``, ``amount`` the value, and
     both clocks are ``ts`` in epoch ms.
     """
-    valid = events.filter(F.col("user_id").isNotNull() & F.col("value").isNotNull()
-                          & F.col("ts").isNotNull())
-    distinct = valid.select("event_id", "user_id", "value", "ts").dropDuplicates()
+    distinct = events.select("event_id", "user_id", "value", "ts").dropDuplicates()
+    user = F.when(F.col("user_id").isNotNull(),
+                  F.concat(F.lit("user"), F.col("user_id").cast("string")))
     ts_ms = epoch_ms_floor(F.col("ts").cast("timestamp_ntz"))
-    return distinct.select(
-        F.col("event_id").alias("seq"),
-        F.concat(F.lit("user"), F.col("user_id").cast("string")).alias("user_id"),
-        F.col("value").alias("amount"),
-        ts_ms.alias("ts_ms"),
-        ts_ms.alias("arrival_ms"),
-    )
+    return as_transactions(distinct, F.col("event_id"), user, F.col("value"), ts_ms)

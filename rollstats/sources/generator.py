@@ -32,8 +32,21 @@ def uniform(seed: int, profile: str, field: str, row_id: Column) -> Column:
 
 def generate_profile(spark: SparkSession, p: dict, n: int, seed: int, start_ms: int) -> DataFrame:
     """``n`` transactions following one profile (a dict of profile columns)."""
+    return profile_rows(spark.range(n).withColumnRenamed("id", "seq"), p, seed, start_ms)
+
+
+def transaction_stream(spark: SparkSession, p: dict, rows_per_batch: int, seed: int,
+                       start_ms: int) -> DataFrame:
+    """An unbounded stream of the same transactions, ``rows_per_batch`` per
+    micro-batch: the rate source's counter mapped through the profile."""
+    counter = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
+               .load().select(F.col("value").alias("seq")))
+    return profile_rows(counter, p, seed, start_ms)
+
+
+def profile_rows(ids: DataFrame, p: dict, seed: int, start_ms: int) -> DataFrame:
+    """Map a ``seq`` column (0, 1, 2, ...) to the profile's transactions."""
     name = p["profile"]
-    ids = spark.range(n).withColumnRenamed("id", "seq")
     seq = F.col("seq")
 
     users = int(p["num_users"])

@@ -64,3 +64,22 @@ def test_users_spread_evenly(spark):
     df = generate_from_profiles(spark, profiles(spark, PROFILES[:1]), 9000, 7, START)
     counts = [r["count"] for r in df.groupBy("user_id").count().collect()]
     assert len(counts) == 3 and min(counts) > 2700
+
+
+def test_stream_source_equals_batch(spark, scratch):
+    from rollstats.sources.generator import generate_profile, transaction_stream
+    p = dict(zip(["profile", "num_users", "amount_min", "amount_max", "whole_amounts", "gap_min_ms",
+                  "gap_max_ms", "delay_min_ms", "delay_max_ms"], PROFILES[2]))
+    q = (transaction_stream(spark, p, 500, 7, START).writeStream.format("parquet")
+         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck").start())
+    import time
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and sum(p["numInputRows"] for p in q.recentProgress) < 1500:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    got = spark.read.parquet(f"{scratch}/out")
+    n = got.count()
+    want = generate_profile(spark, p, n, 7, START)
+    assert n >= 1500 and n % 500 == 0 and got.exceptAll(want).count() == 0
