@@ -31,11 +31,30 @@ from pyspark.sql import functions as F
 # key to a few million rows at 100 TB while the per-key offset table stays at
 # ~50k rows per month of data.
 DEFAULT_BUCKET_MS = 60_000
+# Sizing from the input: rows one bucket task should hold at most, assuming
+# the worst case that a single key holds every row within one day.
+TARGET_ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKET_MS = 1_000
+MAX_BUCKET_MS = 86_400_000
 
 _BUCKET = "_bucket"
 _IS_ROW = "_is_row"
 
 
+def bucket_ms_for(rows: int) -> int:
+    """Bucket width for an input of ``rows`` rows.
+
+    If one key held all rows and they fell within one day, a bucket would
+    hold at most ``TARGET_ROWS_PER_BUCKET`` of them.  Small inputs get day
+    buckets (few offsets, one task per key and day); 100 TB gets one-second
+    buckets.
+    """
+    if rows <= 0:
+        return MAX_BUCKET_MS
+    width = MAX_BUCKET_MS * TARGET_ROWS_PER_BUCKET // rows
+    return int(min(MAX_BUCKET_MS, max(MIN_BUCKET_MS, width)))
+
+
 def bucket_of(time_col: str | Column, bucket_ms: int) -> Column:
     """Bucket number of an epoch-ms time, rounding towards minus infinity."""
     t = F.col(time_col) if isinstance(time_col, str) else time_col

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.sweep import bucket_ms_for
 from ..sources.events import events_as_transactions
 from ..sources.payments import read_payments, valid_transactions
 
@@ -19,6 +20,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def bucket_ms(spark: SparkSession, tables_dir: str, name: str = "payments") -> int:
+    """Sweep bucket width sized to a table's row count (a metadata-only count)."""
+    return bucket_ms_for(read_table(spark, tables_dir, name).count())
+
+
 def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid payments, one per seq."""
     return valid_transactions(read_payments(spark, table_path(tables_dir, "payments")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import transaction_line
 from ..operators import expiry, reports, rolling, snapshot
 from ..sources.events import EVENT_IDENTITY, EVENT_TIEBREAK
-from .common import events
+from .common import bucket_ms, events
 
 WEEK_MS = 604_800_000
 HOUR_MS = 3_600_000
@@ -28,20 +28,17 @@ def events_as_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events(spark, tables_dir)
 
 
-def keyed_event_average(tx: DataFrame, ttl_ms: int) -> DataFrame:
-    """Per-user open event-time average with the events' full tiebreak."""
-    return rolling.rolling_average(tx, ttl_ms, tiebreak=EVENT_TIEBREAK, carry=EVENT_IDENTITY)
-
-
 def events_rolling_average_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's trailing 7-day average at every event."""
-    return keyed_event_average(events(spark, tables_dir), WEEK_MS)
+    return rolling.rolling_average(events(spark, tables_dir), WEEK_MS, tiebreak=EVENT_TIEBREAK,
+                                   carry=EVENT_IDENTITY, bucket_ms=bucket_ms(spark, tables_dir, "events"))
 
 
 def events_global_rolling_average_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-user closed one-hour average at every event."""
     return rolling.global_rolling_average(events(spark, tables_dir), HOUR_MS,
-                                          tiebreak=EVENT_TIEBREAK, carry=EVENT_IDENTITY)
+                                          tiebreak=EVENT_TIEBREAK, carry=EVENT_IDENTITY,
+                                          bucket_ms=bucket_ms(spark, tables_dir, "events"))
 
 
 def events_window_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,14 +48,16 @@ def events_window_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def events_state_after_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's 7-day window just after each expiry timer fires."""
-    return expiry.state_after_expiry(events(spark, tables_dir), WEEK_MS)
+    return expiry.state_after_expiry(events(spark, tables_dir), WEEK_MS,
+                                     bucket_ms=bucket_ms(spark, tables_dir, "events"))
 
 
 def events_progress_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count at every tenth event in time order."""
     return reports.progress_marks(events(spark, tables_dir), PROGRESS_EVERY, time_col="ts_ms",
                                   tiebreak=EVENT_TIEBREAK,
-                                  columns=("seq", "user_id", "ts_ms", "amount"))
+                                  columns=("seq", "user_id", "ts_ms", "amount"),
+                                  bucket_ms=bucket_ms(spark, tables_dir, "events"))
 
 
 def events_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

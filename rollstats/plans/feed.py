@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import rolling
 from ..sources.feed import feed_rejects as rejected_lines
 from ..sources.feed import feed_transactions, parse_feed, read_payment_feed
-from .common import job_folder, table_path
+from .common import bucket_ms, job_folder, table_path
 
 KEYED_TTL_MS = 9_000
 
@@ -42,12 +42,12 @@ def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_user_averages_job(feed: DataFrame, averages_path: str, quarantine_path: str,
-                           ttl_ms: int = KEYED_TTL_MS) -> None:
+                           ttl_ms: int = KEYED_TTL_MS, bucket_ms: int | None = None) -> None:
     """Quarantine bad lines and write each user's keyed arrival-clock average
     at every parsed line, the log time being the arrival clock."""
     rejected_lines(feed).write.mode("overwrite").parquet(quarantine_path)
     tx = feed_transactions(feed)
-    avgs = rolling.rolling_average_by_arrival(tx, ttl_ms)
+    avgs = rolling.rolling_average_by_arrival(tx, ttl_ms, **({"bucket_ms": bucket_ms} if bucket_ms else {}))
     avgs.withColumnRenamed("seq", "line_no").write.mode("overwrite").parquet(averages_path)
 
 
@@ -55,5 +55,6 @@ def feed_user_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's 9 s average at every parsed feed line."""
     folder = job_folder(spark, "feed_user_averages")
     avgs = f"{folder}/averages"
-    feed_user_averages_job(_feed(spark, tables_dir), avgs, f"{folder}/quarantine")
+    feed_user_averages_job(_feed(spark, tables_dir), avgs, f"{folder}/quarantine",
+                           bucket_ms=bucket_ms(spark, tables_dir, "payment_feed"))
     return spark.read.parquet(avgs)

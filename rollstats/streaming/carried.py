@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..functions.amounts import PARTS, amount_parts, finish_sum
 from ..functions.text import average_line, transaction_line
 from ..operators.rolling import global_rolling_average_by_arrival, rolling_average_by_arrival
-from ..operators.sweep import DEFAULT_BUCKET_MS, running_totals
+from ..operators.sweep import bucket_ms_for, running_totals
 from ..sources.feed import feed_rejects, parse_feed
 from ..sources.payments import PAYMENTS_SCHEMA, TRANSACTION_COLUMNS, is_valid, reject_reason
 from .ledger import BatchLedger
@@ -45,21 +45,23 @@ def _processing_clock(batch: DataFrame) -> DataFrame:
 
 
 def global_average_batches(ledger: BatchLedger, ttl_ms: int, clock: str = "column",
-                           line_prefix: str | None = None, bucket_ms: int = DEFAULT_BUCKET_MS):
+                           line_prefix: str | None = None, bucket_ms: int | None = None):
     """``foreachBatch`` function of the all-user closed-window average.
 
     Live rows are carried between batches; a row stays live while it can
     still count for a later arrival (``ts_ms + ttl_ms >= clock``).  Averages
     go to table ``averages``; with ``line_prefix`` also their printed lines to
-    text table ``average_lines``.
+    text table ``average_lines``.  Without ``bucket_ms`` the sweep buckets
+    are sized from each micro-batch's row count.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         if clock != "column":
             batch = _processing_clock(batch)
         both = _with_carry(ledger, batch, batch_id).persist()
         try:
+            width = bucket_ms or bucket_ms_for(both.count())
             avgs = global_rolling_average_by_arrival(
-                both, ttl_ms, carry=("seq", "user_id", "ts_ms", "_new"), bucket_ms=bucket_ms
+                both, ttl_ms, carry=("seq", "user_id", "ts_ms", "_new"), bucket_ms=width
             ).filter("_new").drop("_new")
             ledger.write(avgs, "averages", batch_id)
             if line_prefix is not None:
@@ -76,7 +78,7 @@ def global_average_batches(ledger: BatchLedger, ttl_ms: int, clock: str = "colum
 
 
 def keyed_state_batches(ledger: BatchLedger, ttl_ms: int, clock: str = "column",
-                        bucket_ms: int = DEFAULT_BUCKET_MS):
+                        bucket_ms: int | None = None):
     """``foreachBatch`` function keeping per-user windows as tables.
 
     Writes, per batch: ``averages`` (keyed arrival-clock result of every new
@@ -90,9 +92,10 @@ def keyed_state_batches(ledger: BatchLedger, ttl_ms: int, clock: str = "column",
             batch = _processing_clock(batch)
         both = _with_carry(ledger, batch, batch_id).persist()
         try:
+            width = bucket_ms or bucket_ms_for(both.count())
             avgs = rolling_average_by_arrival(
                 both, ttl_ms, carry=("seq", "user_id", "ts_ms", "arrival_ms", "_new"),
-                bucket_ms=bucket_ms).filter("_new").drop("_new")
+                bucket_ms=width).filter("_new").drop("_new")
             ledger.write(avgs, "averages", batch_id)
             last = avgs.groupBy("user_id").agg(
                 F.max_by(F.struct("seq", "ts_ms", "arrival_ms", "window_sum", "window_count",
@@ -126,15 +129,16 @@ def latest_per_user(ledger: BatchLedger, spark, name: str, schema) -> DataFrame:
         F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select("user_id", "r.*")
 
 
-def progress_batches(ledger: BatchLedger, every: int = 10, bucket_ms: int = DEFAULT_BUCKET_MS):
+def progress_batches(ledger: BatchLedger, every: int = 10, bucket_ms: int | None = None):
     """``foreachBatch`` function of the progress log: the running count is
     carried as a one-row table."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = ledger.read_batch(spark, "count", batch_id - 1, COUNT_SCHEMA)
         before = (prev.first()[0] if prev is not None else None) or 0
-        rows = batch.select("seq", "ts_ms", "arrival_ms", F.lit(1).cast("long").alias("seen"))
-        counted = running_totals(rows, [], "arrival_ms", ["seq"], ["seen"], bucket_ms).persist()
+        rows = batch.select("seq", "ts_ms", "arrival_ms", F.lit(1).cast("long").alias("seen")).persist()
+        width = bucket_ms or bucket_ms_for(rows.count())
+        counted = running_totals(rows, [], "arrival_ms", ["seq"], ["seen"], width).persist()
         try:
             marks = counted.select("seq", "ts_ms", (F.col("seen") + F.lit(before)).alias("seen"))
             ledger.write(marks.filter(F.col("seen") % F.lit(every) == 0), "marks", batch_id)
@@ -142,6 +146,7 @@ def progress_batches(ledger: BatchLedger, every: int = 10, bucket_ms: int = DEFA
             ledger.write(spark.createDataFrame([(total,)], COUNT_SCHEMA), "count", batch_id)
         finally:
             counted.unpersist()
+            rows.unpersist()
     return run
 
 

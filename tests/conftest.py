@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -9,8 +8,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).parent))
 sys.path.insert(0, str(Path(__file__).parent.parent))
 
-DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,16 +29,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-TX_SCHEMA = "seq long, user_id string, amount double, ts_ms long, arrival_ms long"
-
-
-def tx_frame(spark, rows):
-    """Transactions from tuples (seq, user_id, amount, ts_ms[, arrival_ms])."""
-    full = [r if len(r) == 5 else (*r, r[3]) for r in rows]
-    return spark.createDataFrame(full, TX_SCHEMA)
-
-
-def by_seq(df, *cols):
-    return {r["seq"]: tuple(r[c] for c in cols) for r in df.collect()}

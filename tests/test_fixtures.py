@@ -2,7 +2,7 @@
 
 import math
 
-from conftest import by_seq, tx_frame
+from helpers import by_seq, tx_frame
 from pyspark.sql import functions as F
 
 from rollstats.functions.text import average_line, transaction_line, TRANSACTION_PREFIX, AVERAGE_PREFIX

@@ -7,7 +7,7 @@ written from the window definition, sharing no logic with the sweeps.
 from pathlib import Path
 
 import pytest
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 from oracle import duckdb_over, frames_match
 
 from rollstats.plans import events, feed, payments, streams

@@ -7,7 +7,7 @@ split of hot keys across buckets.
 
 import math
 
-from conftest import tx_frame
+from helpers import tx_frame
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 from oracle import frames_match
 from pyspark.sql import functions as F
 

@@ -96,7 +96,7 @@ def test_print_then_parse_round_trip(spark):
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_format_queries_match_python_rendering(spark, tables):
     import pandas as pd
-    from conftest import DATA_DIR
+    from helpers import DATA_DIR
     from rollstats.plans.payments import format_transactions, format_user_averages, payments
     from rollstats.plans.payments import rolling
     folder = str(DATA_DIR / tables)
