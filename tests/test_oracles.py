@@ -55,3 +55,13 @@ def test_matches_sql(spark, name, tables):
     got = query(name)(spark, folder).toPandas()
     want = duckdb_over(folder).execute((SQL_DIR / f"{name}.sql").read_text()).df()
     assert frames_match(got, want, KEYS.get(name, ["seq"])) == []
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_live_user_estimate_within_five_percent(spark, tables):
+    folder = str(DATA_DIR / tables)
+    est = {r.snap_id: r.live_users_estimate for r in payments.approx_live_users(spark, folder).collect()}
+    exact = {r.snap_id: r.live_users for r in payments.snapshot_series_overall(spark, folder).collect()}
+    assert est.keys() == exact.keys()
+    for k, n in exact.items():
+        assert est[k] == 0 if n == 0 else abs(est[k] - n) <= 0.05 * n
