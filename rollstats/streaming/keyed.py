@@ -94,7 +94,7 @@ class KeyedWindowProcessor(StatefulProcessor):
     # State is read and written once per user and micro-batch.
     def _load(self) -> list[tuple[int, int, int, float]]:
         rows = [(int(ts) + self.ttl_ms, int(seq), int(ts), float(amt))
-                for seq, ts, amt in self.live.get()] if self.live.exists() else []
+                for seq, ts, amt in self.live.get()]
         heapq.heapify(rows)
         return rows
 

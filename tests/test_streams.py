@@ -205,3 +205,14 @@ def test_jobs_print_lines_and_write_averages(spark, scratch, batch_tx):
     lines = spark.read.text(f"{scratch}/g_out/average_lines")
     assert lines.count() == g_avg.count()
     assert lines.filter(~F.col("value").startswith("User Average: UserAverage(userId=")).count() == 0
+
+
+def test_keyed_job_on_carried_tables(spark, scratch, batch_tx):
+    land = Path(scratch) / "land"
+    landed_files(land)
+    job = run_keyed_average_job(payments_stream(spark, str(land), max_files_per_trigger=1), 9000,
+                                f"{scratch}/raw", f"{scratch}/avg", f"{scratch}/ck",
+                                available_now=True, engine="carried")
+    job.wait()
+    got = BatchLedger(f"{scratch}/avg").read_all(spark, "averages", AVERAGES_SCHEMA).drop("batch_id")
+    compare(got, rolling.rolling_average_by_arrival(batch_tx, 9000), ["seq"])
