@@ -90,10 +90,13 @@ def lazy_expiries(
     following = firsts.select(
         "_bucket", F.last(F.col("_first._arr"), ignorenulls=True).over(after).alias("_following"))
 
-    hit = markers.join(following, "_bucket", "left").select(
-        *[F.col("_i_" + c).alias(c) for c in ident],
-        F.coalesce("_next", "_following").alias("_by"),
-    )
+    # Only markers with no later arrival in their own bucket need the
+    # per-bucket lookup; the rest skip the join.
+    found = markers.filter(F.col("_next").isNotNull()).select(
+        *[F.col("_i_" + c).alias(c) for c in ident], F.col("_next").alias("_by"))
+    pending = markers.filter(F.col("_next").isNull()).join(following, "_bucket", "left").select(
+        *[F.col("_i_" + c).alias(c) for c in ident], F.col("_following").alias("_by"))
+    hit = found.unionByName(pending)
     return hit.select(*ident, F.col("_by.at").alias("expired_at_ms"),
                       F.col("_by.by").alias("evicted_by_seq"))
 

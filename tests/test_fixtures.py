@@ -138,3 +138,16 @@ def test_text_lines(spark):
     assert line == "Transaction: Transaction(userId=user1, amount=3.0, timestamp=2500)"
     avg = tx.select(average_line(F.col("user_id"), F.lit(2.0), AVERAGE_PREFIX)).first()[0]
     assert avg == "User Average: UserAverage(userId=user1, averageValue=2.0)"
+
+
+def test_snapshot_series_with_odd_instants(spark):
+    tx = tx_frame(spark, SCOPE + [(8, "user9", 5.0, 4_000_000_000_000)])  # made-up far-future row
+    instants = spark.createDataFrame([(1, 11500), (2, 10 ** 6)], "snap_id int, as_of_ms long")
+    got = {(r.snap_id, r.user_id): (r.window_sum, r.window_count)
+           for r in snapshot.snapshot_series_by_user(tx, instants, 9000).collect()}
+    assert got == {(1, "user1"): (6.0, 2), (1, "user3"): (4.0, 1)}
+    overall = {r.snap_id: (r.live_users, r.window_count, r.average_value)
+               for r in snapshot.snapshot_series_overall(tx, instants, 9000).collect()}
+    assert overall == {1: (2, 3, 10 / 3), 2: (0, 0, None)}
+    none = spark.createDataFrame([], "snap_id int, as_of_ms long")
+    assert snapshot.snapshot_series_by_user(tx, none, 9000).count() == 0
