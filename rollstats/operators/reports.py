@@ -46,14 +46,15 @@ def lateness_profile(tx: DataFrame, ttl_ms: int) -> DataFrame:
     )
 
 
-def window_peak_occupancy(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def window_peak_occupancy(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS,
+                          copies: bool = False) -> DataFrame:
     """Each user's largest keyed arrival-clock window, for sizing state.
 
     ``peak_seq`` is the user's first transaction in arrival order whose
     window reaches the peak: the max of ``(count, -arrival_ms, -seq)``.
     """
     w = rolling_average_by_arrival(tx, ttl_ms, carry=("seq", "user_id", "arrival_ms"),
-                                   bucket_ms=bucket_ms)
+                                   bucket_ms=bucket_ms, copies=copies)
     best = F.max(F.struct(F.col("window_count").alias("c"), F.negate("arrival_ms").alias("a"),
                           F.negate("seq").alias("s")))
     return w.groupBy("user_id").agg(F.count(F.lit(1)).alias("transactions"), best.alias("_b")).select(

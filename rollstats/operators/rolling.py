@@ -46,13 +46,16 @@ def window_deltas(
     keys: Sequence[str],
     tiebreak: Sequence[str] = ("seq",),
     carry: Sequence[str] = (),
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Enter and leave deltas of every transaction for one window rule.
 
     The rule parameters may be Python values or per-row columns, so one sweep
     can evaluate many window definitions at once.  Output columns: ``keys``,
     ``_t`` ``_k`` ``*tiebreak`` ``_sub`` (the sort position), the amount
-    parts, ``_out`` (true on enter rows) and ``carry`` (set on enter rows).
+    parts, ``_out`` (true on enter rows), ``carry`` (set on enter rows) and
+    ``identity`` as ``_id_*`` columns on every row, so that only the deltas of
+    copies of one transaction are exact repeats.
     """
     ttl, closed_c, arrival_c, keyed_c = map(_as_col, (ttl_ms, closed, arrival_clock, keyed))
     # A key column is constant within a sweep partition, so it adds nothing
@@ -80,6 +83,7 @@ def window_deltas(
             *parts,
             F.lit(enter).alias("_out"),
             F.when(counted, F.lit(True)).otherwise(F.lit(enter)).alias("_keep"),
+            *[F.col(c).alias("_id_" + c) for c in identity],
             *[(F.col(c) if enter else F.lit(None).cast(tx.schema[c].dataType)).alias(c)
               for c in carry if c not in tiebreak and c not in keys],
         ]
@@ -88,7 +92,8 @@ def window_deltas(
     carry_extra = [c for c in carry if c not in tiebreak and c not in keys]
     d = tx.select(*keys, F.explode(F.array(row("enter"), row("leave"))).alias("_d"))
     d = d.select(*keys, "_d.*").filter(F.col("_keep")).drop("_keep")
-    return d.select(*keys, "_t", "_k", *tiebreak, "_sub", *PARTS, "_out", *carry_extra)
+    return d.select(*keys, "_t", "_k", *tiebreak, "_sub", *PARTS, "_out", *carry_extra,
+                    *["_id_" + c for c in identity])
 
 
 def trailing_window(
@@ -102,17 +107,22 @@ def trailing_window(
     tiebreak: Sequence[str] = ("seq",),
     carry: Sequence[str] = ("seq", "user_id", "ts_ms"),
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    copies: bool = False,
 ) -> DataFrame:
     """Window sum, count and average for every transaction under one rule.
 
     Returns ``carry`` plus ``window_sum``, ``window_count`` and
     ``average_value``.  Rows whose window is empty (only possible for the
-    all-user rule on the arrival clock) give no row.
+    all-user rule on the arrival clock) give no row.  ``copies=True`` accepts
+    input in which a transaction may appear several times as exact copies
+    (redeliveries); they count once, deduplicated inside the sweep's own
+    exchange rather than by a shuffle of their own.
     """
+    identity = list(dict.fromkeys([*tiebreak, *carry])) if copies else []
     d = window_deltas(tx, ttl_ms=ttl_ms, closed=closed, arrival_clock=arrival_clock,
-                      keyed=keyed, keys=keys, tiebreak=tiebreak, carry=carry)
+                      keyed=keyed, keys=keys, tiebreak=tiebreak, carry=carry, identity=identity)
     order = ["_k", *[c for c in tiebreak if c not in keys], "_sub"]
-    swept = running_totals(d, keys, "_t", order, PARTS, bucket_ms)
+    swept = running_totals(d, keys, "_t", order, PARTS, bucket_ms, dedup=copies)
     out = swept.filter(F.col("_out") & (F.col("n") > 0))
     window_sum = finish_sum()
     return out.select(

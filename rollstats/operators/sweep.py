@@ -68,6 +68,7 @@ def running_totals(
     order: Sequence[str],
     values: Sequence[str],
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    dedup: bool = False,
 ) -> DataFrame:
     """Replace ``values`` by their running totals per key in sort order.
 
@@ -76,28 +77,35 @@ def running_totals(
     all rows of its key up to and including itself.  Ties in the order are
     broken arbitrarily, so callers give the order a unique tail where it
     matters.  All other columns pass through unchanged.
+
+    With ``dedup`` exact repeats of a row count once.  Repeats share their
+    key and bucket, so they meet in the one exchange the sweep needs anyway
+    and no separate deduplicating shuffle is required.
+
+    Plan: one exchange of the rows by ``(key, bucket)``; running sums and
+    bucket totals both come from that partitioning; the per-key offsets (one
+    row per bucket) are shuffled on their own and joined back.
     """
     keys = list(keys)
     order = [time_col, *order]
-    rows = df.withColumn(_BUCKET, bucket_of(time_col, bucket_ms)).withColumn(_IS_ROW, F.lit(1))
+    rows = df.withColumn(_BUCKET, bucket_of(time_col, bucket_ms)).repartition(*keys, _BUCKET)
+    if dedup:
+        rows = rows.distinct()
+
+    local_w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = rows.select(*[c for c in rows.columns if c not in values],
+                        *[F.sum(v).over(local_w).alias(v) for v in values])
 
     totals = rows.groupBy(*keys, _BUCKET).agg(*[F.sum(v).alias(v) for v in values])
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        _BUCKET,
-        F.lit(0).alias(_IS_ROW),
-        *[F.sum(v).over(earlier).alias(v) for v in values],
-    )
-
-    running = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(_IS_ROW, *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    both = rows.unionByName(offsets, allowMissingColumns=True)
-    out = both.select(
-        *[c for c in rows.columns if c not in values],
-        *[F.sum(v).over(running).alias(v) for v in values],
+    offsets = totals.select(*[F.col(k).alias("_o_" + k) for k in keys], F.col(_BUCKET).alias("_o_b"),
+                            *[F.sum(v).over(earlier).alias("_o_" + v) for v in values])
+
+    cond = [local[_BUCKET] == offsets["_o_b"]] + [local[k].eqNullSafe(offsets["_o_" + k]) for k in keys]
+    joined = local.join(offsets, cond, "left")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return joined.select(
+        *[c for c in local.columns if c not in values and c != _BUCKET],
+        *[(F.col(v) + F.coalesce(F.col("_o_" + v), F.lit(0))).cast(types[v]).alias(v) for v in values],
     )
-    return out.filter(F.col(_IS_ROW) == 1).drop(_IS_ROW, _BUCKET)

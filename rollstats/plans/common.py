@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.sweep import bucket_ms_for
 from ..sources.events import events_as_transactions
-from ..sources.payments import read_payments, valid_transactions
+from ..sources.payments import TRANSACTION_COLUMNS, is_valid, read_payments, valid_transactions
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,6 +30,13 @@ def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_transactions(read_payments(spark, table_path(tables_dir, "payments")))
 
 
+def payments_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid payments with redelivered copies still in, for the sweeps that
+    drop copies inside their own exchange (``copies=True``)."""
+    raw = read_payments(spark, table_path(tables_dir, "payments"))
+    return raw.filter(is_valid()).select(*TRANSACTION_COLUMNS)
+
+
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events table as transactions."""
     return events_as_transactions(read_table(spark, tables_dir, "events"))

@@ -14,7 +14,7 @@ from ..functions.text import average_line, transaction_line
 from ..operators import expiry, reports, rolling, snapshot
 from ..operators.multi import multi_window_averages as evaluate_window_specs
 from ..sources.payments import read_payments, rejected_payments, valid_transactions
-from .common import bucket_ms, job_folder, payments, read_table, table_path
+from .common import bucket_ms, job_folder, payments, payments_with_copies, read_table, table_path
 
 KEYED_TTL_MS = 9_000
 GLOBAL_TTL_MS = 3_000
@@ -29,38 +29,38 @@ AVERAGE_COLUMNS = ("seq", "user_id", "ts_ms", "window_sum", "window_count", "ave
 
 def rolling_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's average over the open 9 s event-time window at every transaction."""
-    return rolling.rolling_average(payments(spark, tables_dir), KEYED_TTL_MS,
-                                   bucket_ms=bucket_ms(spark, tables_dir))
+    return rolling.rolling_average(payments_with_copies(spark, tables_dir), KEYED_TTL_MS,
+                                   bucket_ms=bucket_ms(spark, tables_dir), copies=True)
 
 
 def rolling_average_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``rolling_average`` but a row aged exactly 9 s still counts."""
-    return rolling.rolling_average(payments(spark, tables_dir), KEYED_TTL_MS, closed=True,
-                                   bucket_ms=bucket_ms(spark, tables_dir))
+    return rolling.rolling_average(payments_with_copies(spark, tables_dir), KEYED_TTL_MS, closed=True,
+                                   bucket_ms=bucket_ms(spark, tables_dir), copies=True)
 
 
 def rolling_average_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's average over the open one-hour event-time window."""
-    return rolling.rolling_average(payments(spark, tables_dir), HOUR_MS,
-                                   bucket_ms=bucket_ms(spark, tables_dir))
+    return rolling.rolling_average(payments_with_copies(spark, tables_dir), HOUR_MS,
+                                   bucket_ms=bucket_ms(spark, tables_dir), copies=True)
 
 
 def global_rolling_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-user average over the closed 3 s event-time window at every transaction."""
-    return rolling.global_rolling_average(payments(spark, tables_dir), GLOBAL_TTL_MS,
-                                          bucket_ms=bucket_ms(spark, tables_dir))
+    return rolling.global_rolling_average(payments_with_copies(spark, tables_dir), GLOBAL_TTL_MS,
+                                          bucket_ms=bucket_ms(spark, tables_dir), copies=True)
 
 
 def rolling_average_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed one-hour average by the arrival clock, as the keyed state gives it."""
-    return rolling.rolling_average_by_arrival(payments(spark, tables_dir), HOUR_MS,
-                                              bucket_ms=bucket_ms(spark, tables_dir))
+    return rolling.rolling_average_by_arrival(payments_with_copies(spark, tables_dir), HOUR_MS,
+                                              bucket_ms=bucket_ms(spark, tables_dir), copies=True)
 
 
 def global_rolling_average_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-user closed one-minute average by the arrival clock."""
-    return rolling.global_rolling_average_by_arrival(payments(spark, tables_dir), MINUTE_MS,
-                                                     bucket_ms=bucket_ms(spark, tables_dir))
+    return rolling.global_rolling_average_by_arrival(payments_with_copies(spark, tables_dir), MINUTE_MS,
+                                                     bucket_ms=bucket_ms(spark, tables_dir), copies=True)
 
 
 def timer_expiries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,8 +127,8 @@ def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's largest 9 s arrival-clock window."""
-    return reports.window_peak_occupancy(payments(spark, tables_dir), KEYED_TTL_MS,
-                                         bucket_ms=bucket_ms(spark, tables_dir))
+    return reports.window_peak_occupancy(payments_with_copies(spark, tables_dir), KEYED_TTL_MS,
+                                         bucket_ms=bucket_ms(spark, tables_dir), copies=True)
 
 
 def format_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,13 +140,15 @@ def format_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_user_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every keyed 9 s arrival-clock average as its printed result line."""
-    avgs = rolling.rolling_average_by_arrival(payments(spark, tables_dir), KEYED_TTL_MS,
-                                              bucket_ms=bucket_ms(spark, tables_dir))
+    avgs = rolling.rolling_average_by_arrival(payments_with_copies(spark, tables_dir), KEYED_TTL_MS,
+                                              bucket_ms=bucket_ms(spark, tables_dir), copies=True)
     return avgs.select("seq", average_line(F.col("user_id"), F.col("average_value")).alias("line"))
 
 
 def multi_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every window definition of ``window_specs`` evaluated in one sweep."""
+    # Copies are dropped before the specs multiply the rows: deduplicating
+    # the raw rows once is cheaper than deduplicating every spec's deltas.
     return evaluate_window_specs(payments(spark, tables_dir),
                                  read_table(spark, tables_dir, "window_specs"),
                                  bucket_ms=bucket_ms(spark, tables_dir))
@@ -187,15 +189,15 @@ def backfill_job(averages: DataFrame, table: str) -> None:
 def backfill_user_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed 9 s arrival-clock averages over all payments, written as a table."""
     table = f"{job_folder(spark, 'backfill_user_averages')}/averages"
-    backfill_job(rolling.rolling_average_by_arrival(payments(spark, tables_dir), KEYED_TTL_MS,
-                                                    bucket_ms=bucket_ms(spark, tables_dir)), table)
+    backfill_job(rolling.rolling_average_by_arrival(payments_with_copies(spark, tables_dir), KEYED_TTL_MS,
+                                                    bucket_ms=bucket_ms(spark, tables_dir), copies=True), table)
     return spark.read.parquet(table)
 
 
 def backfill_global_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-user closed 3 s arrival-clock averages over all payments, written as a table."""
     table = f"{job_folder(spark, 'backfill_global_averages')}/averages"
-    backfill_job(rolling.global_rolling_average_by_arrival(payments(spark, tables_dir), GLOBAL_TTL_MS,
-                                                           bucket_ms=bucket_ms(spark, tables_dir)),
+    backfill_job(rolling.global_rolling_average_by_arrival(payments_with_copies(spark, tables_dir), GLOBAL_TTL_MS,
+                                                           bucket_ms=bucket_ms(spark, tables_dir), copies=True),
                  table)
     return spark.read.parquet(table)
