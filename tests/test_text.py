@@ -10,7 +10,7 @@ from rollstats.functions.text import double_text, parse_transaction_line
 
 
 def jvm_double_text(x: float) -> str:
-    """Reference rendering: shortest round-trip digits in the JVM's layout."""
+    """Expected rendering: shortest round-trip digits in the JVM's layout."""
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):
