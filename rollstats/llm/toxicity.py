@@ -61,7 +61,7 @@ def _sigmoid(value: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(value / 2))
 
 
-def fit_severity(present: np.ndarray, grades: np.ndarray, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_severity(present: np.ndarray, grades: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Weights and cuts that make the observed grades most likely.
 
     All cuts share one set of weights.  The gaps between cuts are fitted as
@@ -76,7 +76,7 @@ def fit_severity(present: np.ndarray, grades: np.ndarray, steps: int = 400) -> t
     for step in range(1, steps + 1):
         weights, free = params[: present.shape[1]], params[present.shape[1] :]
         cuts = np.cumsum(np.r_[free[0], np.exp(free[1:])])
-        above = np.hstack([np.ones((len(grades), 1)), _sigmoid((present @ weights)[:, None] - cuts), np.zeros((len(grades), 1))])
+        above = np.hstack([np.ones((len(grades), 1)), _sigmoid((present @ weights.astype(present.dtype))[:, None] - cuts), np.zeros((len(grades), 1))])
         chance = np.maximum(above[rows, grades] - above[rows, grades + 1], 1e-12)
         slope = above * (1 - above)
         low, high = slope[rows, grades] / chance, slope[rows, grades + 1] / chance
@@ -85,7 +85,7 @@ def fit_severity(present: np.ndarray, grades: np.ndarray, steps: int = 400) -> t
         np.add.at(by_cut, grades + 1, -high)
         cut_slope = np.cumsum(by_cut[1:-1][::-1])[::-1] / len(grades)
         cut_slope[1:] *= np.exp(free[1:])
-        slopes = np.r_[-(present.T @ (low - high)) / len(grades) + 1e-5 * weights, cut_slope]
+        slopes = np.r_[-(present.T @ (low - high).astype(present.dtype)) / len(grades) + 1e-5 * weights, cut_slope]
         first, second = 0.9 * first + 0.1 * slopes, 0.99 * second + 0.01 * slopes**2
         params = params - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     free = params[present.shape[1] :]
