@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
 
@@ -23,25 +25,31 @@ END_OF_TEXT = 1
 KEPT_WORDS = 400_000
 
 
+#: How byte_bpe_50k splits a text before merging.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_STRING = "<|endoftext|>"
+
+
 class WordTokenizer(dict):
-    """Ids of a byte-level BPE tokenizer file, word by word.
+    """Ids of a byte-level BPE vocabulary, word by word.
 
     As a dictionary it maps a word to the ids of a space and that word, as
     little-endian 16-bit numbers.
     """
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks_file: str):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        if self.tokenizer.get_vocab_size() > 1 << 16:
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        if len(ranks) >= 1 << 16:
             raise ValueError("ids must fit 16 bits")
+        self.encoding = tiktoken.Encoding(
+            "words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_STRING: len(ranks)}
+        )
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+        return array("H", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(" " + word)
@@ -61,18 +69,18 @@ class WordTokenizer(dict):
 
 
 @cache
-def _tokenizer(tokenizer_file: str) -> WordTokenizer:
+def _tokenizer(ranks_file: str) -> WordTokenizer:
     """A worker's tokenizer, kept from task to task."""
-    return WordTokenizer(tokenizer_file)
+    return WordTokenizer(ranks_file)
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
+def tokenized(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
     """Each document's ids and an end mark, in packets of at most ``window`` ids.
 
     Returns ``doc_id, source, doc_tokens, start, length, ids`` with 16-bit ids.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
+        tokenizer = _tokenizer(ranks_file)
         end = END_OF_TEXT.to_bytes(2, "little")
         for batch in slices(batches):
             rows: list[tuple] = []
@@ -130,13 +138,14 @@ def serving_order(packets: DataFrame, weights: Mapping[str, float] | None = None
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str | None = None, weights: Mapping[str, float] | None = None, window: int = WINDOW
+    docs: DataFrame, ranks_file: str | None = None, weights: Mapping[str, float] | None = None, window: int = WINDOW
 ) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens mixed from all sources.
 
-    ``docs`` needs ``doc_id`` (long), ``text`` and ``source``.  The tokenizer
-    file is one that every executor can open, by default ``byte_bpe_50k.json``
-    in the folder that ``TOKENIZER_DIR`` names.  Documents are served in the
+    ``docs`` needs ``doc_id`` (long), ``text`` and ``source``.  The ranks
+    file holds a byte-level BPE vocabulary and can be opened by every executor;
+    by default it is ``byte_bpe_50k.tiktoken`` in the folder that
+    ``TOKENIZER_DIR`` names, whose ids are those of ``byte_bpe_50k.json``.  Documents are served in the
     order of :func:`serving_order`, one after the other, and cut where a
     sequence is full; only the very last sequence may need padding.
 
@@ -148,7 +157,7 @@ def pack(
     is a source of its own; rows that repeat an id are packed one by one.  Other
     input columns are ignored.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     packets = materialise(tokenized(docs, path, window).withColumn("row_id", F.monotonically_increasing_id()), "token-packets")
     placed = packets.join(serving_order(packets, weights, window), "row_id")
 
