@@ -126,7 +126,7 @@ def serving_order(packets: DataFrame, weights: Mapping[str, float] | None = None
     else:
         if min(weights.values()) <= 0:
             raise ValueError("weights are positive")
-        given = F.element_at(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)), "source")
+        given = F.element_at(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)), F.col("source"))
         share = F.coalesce(given, F.lit(min(weights.values()))) / sum(weights.values())
         rounds = total / window / (min(weights.values()) / sum(weights.values()))
     served = queued.withColumn("round", F.ceil((F.col("before") + F.col("length")) / (share * window)))

@@ -6,14 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-
-def shared_folder(df: DataFrame) -> str:
-    """The folder that ``spark.checkpoint.dir`` names, which all executors see."""
-    session = df.sparkSession
-    folder = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return folder.rstrip("/")
+from ..plans.common import shared_folder
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +15,6 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: what follows reads the table, whichever executors are
     lost meanwhile.  Each call writes a folder of its own.
     """
-    path = f"{shared_folder(df)}/corpus/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
