@@ -6,6 +6,7 @@ poison only the windows that contain it.  Summing doubles and subtracting
 them again drifts, so every amount is split into *parts* that add up exactly:
 
 * ``s``    finite amount as ``decimal(38, 12)`` (0 when not representable),
+* ``fine`` what is left of the amount beyond 12 decimal places,
 * ``big``  finite amounts too large for the decimal, summed as double,
 * ``n``    number of rows,
 * ``nan``  number of NaN amounts,
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 
 # Decimal type that carries finite amounts exactly to 12 decimal places.
 SUM_TYPE = "decimal(38,12)"
+# Decimal type for the rest, which is below 10**-12.
+FINE_TYPE = "decimal(38,30)"
 # Finite amounts at or above this magnitude do not fit SUM_TYPE with room for
 # summing; they are added as doubles instead.
 BIG_AMOUNT = 1e22
 
-PARTS = ("s", "big", "n", "nan", "pinf", "ninf")
+PARTS = ("s", "fine", "big", "n", "nan", "pinf", "ninf")
 
 
 def amount_parts(amount: Column, sign: int = 1, present: Column | None = None) -> list[Column]:
@@ -41,16 +44,17 @@ def amount_parts(amount: Column, sign: int = 1, present: Column | None = None) -
     finite = ~F.isnan(a) & (F.abs(a) != F.lit(float("inf")))
     small = finite & (F.abs(a) < F.lit(BIG_AMOUNT))
     s = F.when(small, a).otherwise(F.lit(0.0)).cast(SUM_TYPE)
+    fine = F.when(small, a - s.cast("double")).otherwise(F.lit(0.0)).cast(FINE_TYPE)
     big = F.when(finite & ~small, a).otherwise(F.lit(0.0))
     n = F.lit(1).cast("long")
     nan = F.isnan(a).cast("long")
     pinf = (a == F.lit(float("inf"))).cast("long")
     ninf = (a == F.lit(float("-inf"))).cast("long")
-    cols = [s, big, n, nan, pinf, ninf]
+    cols = [s, fine, big, n, nan, pinf, ninf]
     if sign != 1:
         cols = [F.negate(c) for c in cols]
     if present is not None:
-        zero = {"s": F.lit(0).cast(SUM_TYPE), "big": F.lit(0.0)}
+        zero = {"s": F.lit(0).cast(SUM_TYPE), "fine": F.lit(0).cast(FINE_TYPE), "big": F.lit(0.0)}
         cols = [F.when(present, c).otherwise(zero.get(name, F.lit(0).cast("long")))
                 for name, c in zip(PARTS, cols)]
     return [c.alias(name) for name, c in zip(PARTS, cols)]
@@ -60,16 +64,12 @@ def zero_parts() -> list[Column]:
     """Parts of a row that holds no amount (a marker or query row)."""
     return [
         F.lit(0).cast(SUM_TYPE).alias("s"),
+        F.lit(0).cast(FINE_TYPE).alias("fine"),
         F.lit(0.0).alias("big"),
-        *[F.lit(0).cast("long").alias(p) for p in PARTS[2:]],
+        *[F.lit(0).cast("long").alias(p) for p in PARTS[3:]],
     ]
 
 
-def summed_parts(prefix: str = "") -> list[Column]:
-    """Aggregate expressions summing parts columns named ``prefix + part``."""
-    return [F.sum(prefix + p).alias(prefix + p) for p in PARTS]
-
-
 def finish_sum(prefix: str = "") -> Column:
     """The window sum as a double from summed parts.
 
@@ -80,7 +80,7 @@ def finish_sum(prefix: str = "") -> Column:
     def c(part: str) -> Column:
         return F.col(prefix + part)
 
-    exact = c("s").cast("double") + c("big")
+    exact = c("s").cast("double") + c("fine").cast("double") + c("big")
     return (
         F.when((c("nan") > 0) | ((c("pinf") > 0) & (c("ninf") > 0)), F.lit(float("nan")))
         .when(c("pinf") > 0, F.lit(float("inf")))

@@ -15,13 +15,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.amounts import PARTS, amount_parts, finish_sum, zero_parts
 from .sweep import DEFAULT_BUCKET_MS, bucket_of, running_totals
 
-EXPIRY_COLUMNS = ("seq", "user_id", "ts_ms", "amount", "expired_at_ms")
+LAST_MS = 2**63 - 1
+
+
+def _later(time: Column, by_ms: int) -> Column:
+    """``time + by_ms``, or the largest time there is."""
+    return F.coalesce(F.try_add(time, F.lit(by_ms)), F.lit(LAST_MS))
 
 
 def timer_expiries(tx: DataFrame, ttl_ms: int, as_of_ms: int | None = None) -> DataFrame:
@@ -33,7 +38,7 @@ def timer_expiries(tx: DataFrame, ttl_ms: int, as_of_ms: int | None = None) -> D
     """
     out = tx.select(
         "seq", "user_id", "ts_ms", "amount",
-        F.greatest(F.col("ts_ms") + F.lit(ttl_ms), F.col("arrival_ms")).alias("expired_at_ms"),
+        F.greatest(_later(F.col("ts_ms"), ttl_ms), F.col("arrival_ms")).alias("expired_at_ms"),
     )
     if as_of_ms is not None:
         out = out.filter(F.col("expired_at_ms") <= F.lit(as_of_ms))
@@ -61,7 +66,7 @@ def lazy_expiries(
     """
     tb = list(tiebreak)
     ts, arr = F.col("ts_ms"), F.col("arrival_ms")
-    out_at = ts + F.lit(ttl_ms + 1)
+    out_at = _later(ts, ttl_ms + 1)
     stale = out_at <= arr
     arrival = F.struct(arr.alias("_t"), *[F.col(c).alias("_tb_" + c) for c in tb],
                        F.lit(1).alias("_kind"),
@@ -118,12 +123,10 @@ def state_after_expiry(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCK
         if sign == 0:
             parts = zero_parts()
         else:
-            parts = [(F.col(p) * F.lit(sign)).cast("decimal(38,12)" if p == "s" else
-                                                  ("double" if p == "big" else "long")).alias(p)
-                     for p in PARTS]
+            parts = [(F.negate(p) if sign < 0 else F.col(p)).alias(p) for p in PARTS]
         return F.struct(t.alias("_t"), F.lit(k).alias("_k"), *parts, F.lit(out).alias("_out"))
 
-    fire = F.col("ts_ms") + F.lit(ttl_ms)
+    fire = _later(F.col("ts_ms"), ttl_ms)
     d = groups.select(
         "user_id",
         F.explode(F.array(delta(F.col("ts_ms"), 2, 1, False), delta(fire, 0, -1, False),

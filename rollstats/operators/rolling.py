@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 from ..functions.amounts import PARTS, amount_parts, average, finish_sum
 from .sweep import DEFAULT_BUCKET_MS, running_totals
 
-RESULT_COLUMNS = ("window_sum", "window_count", "average_value")
-
 
 def _as_col(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
@@ -64,8 +62,9 @@ def window_deltas(
     ts, arr = F.col("ts_ms"), F.col("arrival_ms")
     enter_t = F.when(arrival_c, arr).otherwise(ts)
     # First clock value at which the row is out of the window.
-    expire_t = ts + ttl + F.when(closed_c, F.lit(1)).otherwise(F.lit(0))
-    stale = arrival_c & (expire_t <= arr)
+    # Null beyond the largest time there is: such a row never leaves.
+    expire_t = F.try_add(ts, ttl + F.when(closed_c, F.lit(1)).otherwise(F.lit(0)))
+    stale = arrival_c & F.coalesce(expire_t <= arr, F.lit(False))
     counted = ~stale | keyed_c
 
     def row(kind: str) -> Column:
@@ -82,7 +81,7 @@ def window_deltas(
             sub.alias("_sub"),
             *parts,
             F.lit(enter).alias("_out"),
-            F.when(counted, F.lit(True)).otherwise(F.lit(enter)).alias("_keep"),
+            (F.lit(True) if enter else counted & expire_t.isNotNull()).alias("_keep"),
             *[F.col(c).alias("_id_" + c) for c in identity],
             *[(F.col(c) if enter else F.lit(None).cast(tx.schema[c].dataType)).alias(c)
               for c in carry if c not in tiebreak and c not in keys],

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Default bucket width in ms.  One minute keeps a bucket of even a very hot
 # key to a few million rows at 100 TB while the per-key offset table stays at
@@ -78,7 +79,7 @@ def running_totals(
     broken arbitrarily, so callers give the order a unique tail where it
     matters.  All other columns pass through unchanged.
 
-    With ``dedup`` exact repeats of a row count once.  Repeats share their
+    Keys must not be null.  With ``dedup`` exact repeats of a row count once.  Repeats share their
     key and bucket, so they meet in the one exchange the sweep needs anyway
     and no separate deduplicating shuffle is required.
 
@@ -88,7 +89,8 @@ def running_totals(
     """
     keys = list(keys)
     order = [time_col, *order]
-    rows = df.withColumn(_BUCKET, bucket_of(time_col, bucket_ms)).repartition(*keys, _BUCKET)
+    source = df.withColumn(_BUCKET, bucket_of(time_col, bucket_ms))
+    rows = source.repartition(*keys, _BUCKET)
     if dedup:
         rows = rows.distinct()
 
@@ -97,15 +99,25 @@ def running_totals(
     local = rows.select(*[c for c in rows.columns if c not in values],
                         *[F.sum(v).over(local_w).alias(v) for v in values])
 
-    totals = rows.groupBy(*keys, _BUCKET).agg(*[F.sum(v).alias(v) for v in values])
+    # Without copies to drop, totals are combined before they are shuffled.
+    totals = (rows if dedup else source).groupBy(*keys, _BUCKET).agg(*[F.sum(v).alias(v) for v in values])
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*[F.col(k).alias("_o_" + k) for k in keys], F.col(_BUCKET).alias("_o_b"),
                             *[F.sum(v).over(earlier).alias("_o_" + v) for v in values])
 
-    cond = [local[_BUCKET] == offsets["_o_b"]] + [local[k].eqNullSafe(offsets["_o_" + k]) for k in keys]
+    cond = [local[_BUCKET] == offsets["_o_b"]] + [local[k] == offsets["_o_" + k] for k in keys]
     joined = local.join(offsets, cond, "left")
     types = {f.name: f.dataType for f in df.schema.fields}
+
+    def total(value: str) -> Column:
+        here, before = F.col(value), F.coalesce(F.col("_o_" + value), F.lit(0))
+        if isinstance(types[value], DecimalType):
+            # One digit less on either side keeps every decimal place of the sum.
+            room = DecimalType(37, types[value].scale)
+            here, before = here.cast(room), before.cast(room)
+        return (here + before).cast(types[value]).alias(value)
+
     return joined.select(
         *[c for c in local.columns if c not in values and c != _BUCKET],
-        *[(F.col(v) + F.coalesce(F.col("_o_" + v), F.lit(0))).cast(types[v]).alias(v) for v in values],
+        *[total(v) for v in values],
     )

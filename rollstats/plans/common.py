@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +47,18 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job outputs.
 
-    ``spark.checkpoint.dir`` when the session names one, otherwise a folder
-    inside the session's table warehouse (``spark.sql.warehouse.dir``).  Jobs
-    write their tables, stream checkpoints and carried state below it, so
-    executors on any node can read them and a lost executor loses nothing.
+    It is the one that ``spark.checkpoint.dir`` names.  Jobs write their tables,
+    stream checkpoints and carried state below it, so executors on any node can
+    read them and a lost executor loses nothing.  Where it is unset, a session
+    that runs in one process gets a new temporary folder; on a cluster that
+    would be one machine's disk, so there it is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rollstats_jobs"
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rollstats-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -20,8 +20,6 @@ HOUR_MS = 3_600_000
 EVENTS_SNAPSHOT_AS_OF_MS = 1_705_708_800_000
 PROGRESS_EVERY = 10
 
-EVENT_AVERAGE_COLUMNS = (*EVENT_IDENTITY, "window_sum", "window_count", "average_value")
-
 
 def events_as_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events table mapped onto the transaction schema."""

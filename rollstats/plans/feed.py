@@ -23,7 +23,7 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    folder = job_folder(spark, "parse_payment_feed")
+    folder = job_folder(spark, "parse_payment_feed", fresh=True)
     parsed, quarantine = f"{folder}/parsed", f"{folder}/quarantine"
     parse_feed_job(_feed(spark, tables_dir), parsed, quarantine)
     return parsed, quarantine

@@ -24,8 +24,6 @@ MINUTE_MS = 60_000
 SNAPSHOT_AS_OF_MS = 1_773_619_200_000
 PROGRESS_EVERY = 10
 
-AVERAGE_COLUMNS = ("seq", "user_id", "ts_ms", "window_sum", "window_count", "average_value")
-
 
 def rolling_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's average over the open 9 s event-time window at every transaction."""
@@ -163,7 +161,7 @@ def validate_payments_job(raw: DataFrame, clean_path: str, quarantine_path: str)
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    folder = job_folder(spark, "validate_payments")
+    folder = job_folder(spark, "validate_payments", fresh=True)
     clean, quarantine = f"{folder}/clean", f"{folder}/quarantine"
     validate_payments_job(read_payments(spark, table_path(tables_dir, "payments")), clean, quarantine)
     return clean, quarantine

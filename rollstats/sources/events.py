@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .payments import distinct_transactions
+
 # Columns that identify one mapped event; event ids alone may repeat.
 EVENT_IDENTITY = ("seq", "user_id", "ts_ms", "amount")
 # Order ties among equal times are broken by the whole identity.
@@ -44,7 +46,7 @@ def events_as_transactions(events: DataFrame) -> DataFrame:
     event id, the user key is ``'user' || user_id``, ``amount`` the value, and
     both clocks are ``ts`` in epoch ms.
     """
-    distinct = events.select("event_id", "user_id", "value", "ts").dropDuplicates()
+    distinct = distinct_transactions(events.select("event_id", "user_id", "value", "ts"), amount="value")
     user = F.when(F.col("user_id").isNotNull(),
                   F.concat(F.lit("user"), F.col("user_id").cast("string")))
     ts_ms = epoch_ms_floor(F.col("ts").cast("timestamp_ntz"))

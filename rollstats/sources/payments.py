@@ -36,6 +36,20 @@ def reject_reason() -> "F.Column":
     )
 
 
+def distinct_transactions(rows: DataFrame, amount: str = "amount") -> DataFrame:
+    """Exact repeats dropped, with ``-0.0`` in column ``amount`` kept as it is.
+
+    Grouping turns ``-0.0`` into ``0.0``, so the sign is carried beside it.
+    """
+    negative_zero = F.coalesce((F.col(amount) == 0) & F.col(amount).cast("string").startswith("-"), F.lit(False))
+    return (
+        rows.withColumn("_negative_zero", negative_zero)
+        .distinct()
+        .withColumn(amount, F.when(F.col("_negative_zero"), F.lit(-0.0)).otherwise(F.col(amount)))
+        .drop("_negative_zero")
+    )
+
+
 def valid_transactions(payments: DataFrame) -> DataFrame:
     """Valid rows, one per ``seq``.
 
@@ -45,14 +59,12 @@ def valid_transactions(payments: DataFrame) -> DataFrame:
     at most a few copies, so the shuffle cannot skew.  Everything else,
     including NaN, negative and huge amounts and odd user spellings, passes.
     """
-    return payments.filter(is_valid()).select(*TRANSACTION_COLUMNS).distinct()
+    return distinct_transactions(payments.filter(is_valid()).select(*TRANSACTION_COLUMNS))
 
 
 def rejected_payments(payments: DataFrame) -> DataFrame:
     """Quarantined rows, one per ``seq``, with the reason."""
     return (
-        payments.filter(~is_valid())
-        .select(*TRANSACTION_COLUMNS)
-        .distinct()
+        distinct_transactions(payments.filter(~is_valid()).select(*TRANSACTION_COLUMNS))
         .select(*TRANSACTION_COLUMNS, reject_reason().alias("reason"))
     )

@@ -18,7 +18,8 @@ from ..functions.text import average_line, transaction_line
 from ..operators.rolling import global_rolling_average_by_arrival, rolling_average_by_arrival
 from ..operators.sweep import bucket_ms_for, running_totals
 from ..sources.feed import feed_rejects, parse_feed
-from ..sources.payments import PAYMENTS_SCHEMA, TRANSACTION_COLUMNS, is_valid, reject_reason
+from ..sources.payments import (PAYMENTS_SCHEMA, TRANSACTION_COLUMNS, distinct_transactions, is_valid,
+                                reject_reason)
 from .ledger import BatchLedger
 
 LIVE_SCHEMA = PAYMENTS_SCHEMA
@@ -150,10 +151,26 @@ def progress_batches(ledger: BatchLedger, every: int = 10, bucket_ms: int | None
     return run
 
 
+def unseen_rows(ledger: BatchLedger, batch: DataFrame, batch_id: int) -> DataFrame:
+    """One row for each ``seq`` of the batch that no earlier batch has had.
+
+    However late a row arrives, it counts if its ``seq`` is new.  Earlier seqs
+    are read from table ``seen``, only in the range that the batch covers; as
+    seqs rise with time, column statistics skip most of the table.
+    """
+    rows = distinct_transactions(batch.select(*TRANSACTION_COLUMNS))
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    seen = ledger.read_all(batch.sparkSession, "seen", "seq long").where(
+        (F.col("batch_id") < batch_id) & F.col("seq").between(low, high))
+    ledger.write(batch.select("seq").distinct(), "seen", batch_id)
+    return rows.join(seen.select("seq"), "seq", "left_anti").select(*TRANSACTION_COLUMNS)
+
+
 def clean_batches(ledger: BatchLedger):
-    """``foreachBatch`` function splitting deduplicated payments into clean
+    """``foreachBatch`` function splitting payments, one per ``seq``, into clean
     rows and quarantined rows with their reason."""
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch = unseen_rows(ledger, batch, batch_id)
         ledger.write(batch.filter(is_valid()).select(*TRANSACTION_COLUMNS), "clean", batch_id)
         ledger.write(batch.filter(~is_valid()).select(*TRANSACTION_COLUMNS,
                                                       reject_reason().alias("reason")),
@@ -162,9 +179,11 @@ def clean_batches(ledger: BatchLedger):
 
 
 def transaction_line_batches(ledger: BatchLedger, prefix: str = ""):
-    """``foreachBatch`` function printing each transaction as its record line
-    to a text table, with a ``(seq, line)`` table beside it."""
+    """``foreachBatch`` function printing each valid transaction, one per
+    ``seq``, as its record line to a text table, with a ``(seq, line)`` table
+    beside it."""
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch = unseen_rows(ledger, batch.filter(is_valid()), batch_id)
         lines = batch.select("seq", transaction_line(F.col("user_id"), F.col("amount"),
                                                      F.col("ts_ms"), prefix).alias("line"))
         ledger.write(lines.select(F.col("line").alias("value")), "text", batch_id, fmt="text")

@@ -103,13 +103,17 @@ class KeyedWindowProcessor(StatefulProcessor):
             self.handle.deleteTimer(t)
         if heap:
             self.live.put([(seq, ts, amt) for _, seq, ts, amt in heap])
-            self.handle.registerTimer(max(min(e for e, *_ in heap), now))
+            self.handle.registerTimer(max(min(e for e, *_ in heap), now) - self._delay())
         else:
             self.live.clear()
 
+    def _delay(self) -> int:
+        """How far the watermark stays behind the newest arrival, in ms."""
+        return 1 if self.clock == "column" else 0
+
     def _now(self, timer_values) -> int:
         if self.clock == "column":
-            return timer_values.getCurrentWatermarkInMs()
+            return timer_values.getCurrentWatermarkInMs() + self._delay()
         return timer_values.getCurrentProcessingTimeInMs()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ..sources.feed import FEED_SCHEMA
 from ..sources.payments import PAYMENTS_SCHEMA, TRANSACTION_COLUMNS, is_valid
 
-# Watermark delay on the arrival clock.  A stream delivered in arrival order
-# needs none; a larger delay tolerates rows delivered that much out of order
-# at the price of holding seen seqs (and timers) back by as much.
-DEFAULT_LATENESS = "0 seconds"
+# Watermark delay on the arrival clock.  One millisecond keeps rows that share
+# the newest arrival time of the batch before; a larger delay tolerates rows
+# delivered that much out of order at the price of holding seen seqs (and
+# timers) back by as much.
+DEFAULT_LATENESS = "1 millisecond"
 
 
 def read_stream(spark: SparkSession, path: str, schema, file_glob: str | None = None,

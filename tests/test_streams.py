@@ -159,9 +159,7 @@ def test_clean_stream_drops_copies_across_batches(spark, scratch, batch_tx):
     landed_files(land)
     ledger = BatchLedger(f"{scratch}/out")
     raw = payments_stream(spark, str(land), max_files_per_trigger=1)
-    deduped = (raw.withColumn("arrival_ts", F.timestamp_millis("arrival_ms"))
-               .withWatermark("arrival_ts", "0 seconds").dropDuplicates(["seq", "arrival_ts"]))
-    run_to_end(deduped.writeStream.foreachBatch(clean_batches(ledger))
+    run_to_end(raw.writeStream.foreachBatch(clean_batches(ledger))
                .option("checkpointLocation", f"{scratch}/ck"))
     got = ledger.read_all(spark, "clean", PAYMENTS_SCHEMA).drop("batch_id")
     compare(got, batch_tx, ["seq"])
