@@ -110,12 +110,12 @@ def running_totals(
     types = {f.name: f.dataType for f in df.schema.fields}
 
     def total(value: str) -> Column:
-        here, before = F.col(value), F.coalesce(F.col("_o_" + value), F.lit(0))
-        if isinstance(types[value], DecimalType):
+        kind = types[value]
+        if isinstance(kind, DecimalType):
             # One digit less on either side keeps every decimal place of the sum.
-            room = DecimalType(37, types[value].scale)
-            here, before = here.cast(room), before.cast(room)
-        return (here + before).cast(types[value]).alias(value)
+            kind = DecimalType(37, kind.scale)
+        before = F.coalesce(F.col("_o_" + value).cast(kind), F.lit(0).cast(kind))
+        return (F.col(value).cast(kind) + before).cast(types[value]).alias(value)
 
     return joined.select(
         *[c for c in local.columns if c not in values and c != _BUCKET],
