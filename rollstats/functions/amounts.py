@@ -70,6 +70,16 @@ def zero_parts() -> list[Column]:
     ]
 
 
+def without_amount(amount: Column) -> dict[str, Column]:
+    """Summed parts less those of one ``amount`` among them."""
+    # One digit less on either side keeps every decimal place of the difference.
+    narrow = {"s": "decimal(37,12)", "fine": "decimal(37,30)"}
+    return {
+        name: F.col(name).cast(narrow[name]) - part.cast(narrow[name]) if name in narrow else F.col(name) - part
+        for name, part in zip(PARTS, amount_parts(amount))
+    }
+
+
 def finish_sum(prefix: str = "") -> Column:
     """The window sum as a double from summed parts.
 

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.amounts import PARTS, amount_parts, average, finish_sum
+from ..functions.amounts import PARTS, amount_parts, average, finish_sum, without_amount
 from .sweep import DEFAULT_BUCKET_MS, running_totals
 
 
@@ -107,6 +107,7 @@ def trailing_window(
     carry: Sequence[str] = ("seq", "user_id", "ts_ms"),
     bucket_ms: int = DEFAULT_BUCKET_MS,
     copies: bool = False,
+    own: bool = True,
 ) -> DataFrame:
     """Window sum, count and average for every transaction under one rule.
 
@@ -115,13 +116,17 @@ def trailing_window(
     all-user rule on the arrival clock) give no row.  ``copies=True`` accepts
     input in which a transaction may appear several times as exact copies
     (redeliveries); they count once, deduplicated inside the sweep's own
-    exchange rather than by a shuffle of their own.
+    exchange rather than by a shuffle of their own.  ``own=False`` leaves each
+    row out of its own window; ``carry`` must then hold ``amount``, every row has
+    to count for itself otherwise, and a row alone in its window gives no row.
     """
     identity = list(dict.fromkeys([*tiebreak, *carry])) if copies else []
     d = window_deltas(tx, ttl_ms=ttl_ms, closed=closed, arrival_clock=arrival_clock,
                       keyed=keyed, keys=keys, tiebreak=tiebreak, carry=carry, identity=identity)
     order = ["_k", *[c for c in tiebreak if c not in keys], "_sub"]
     swept = running_totals(d, keys, "_t", order, PARTS, bucket_ms, dedup=copies)
+    if not own:
+        swept = swept.filter("_out").withColumns(without_amount(F.col("amount")))
     out = swept.filter(F.col("_out") & (F.col("n") > 0))
     window_sum = finish_sum()
     return out.select(

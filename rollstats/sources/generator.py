@@ -44,7 +44,25 @@ def transaction_stream(spark: SparkSession, p: dict, rows_per_batch: int, seed:
     return profile_rows(counter, p, seed, start_ms)
 
 
-def profile_rows(ids: DataFrame, p: dict, seed: int, start_ms: int) -> DataFrame:
+def live_stream(spark: SparkSession, p: dict, seed: int) -> DataFrame:
+    """An unbounded stream of the profile's transactions as time passes.
+
+    ``ts_ms`` is the time at which a row falls due, less the profile's smallest
+    delay; steps are even, about the middle of the profile's gaps.
+    """
+    shortest, longest = int(p["gap_min_ms"]), int(p["gap_max_ms"])
+    per_second = max(1, -(-2000 // max(shortest + longest, 1)))
+    # The source ticks once a second at least, so longer gaps skip ticks.
+    ticks = max(1, -(-shortest // 1000))
+    counter = (spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+               .where(F.col("value") % ticks == 0)
+               .select(F.floor(F.col("value") / ticks).alias("seq"), F.unix_millis("timestamp").alias("due_ms")))
+    rows = profile_rows(counter, p, seed, 0, keep=("due_ms",))
+    return rows.withColumns({
+        "ts_ms": F.col("due_ms") - F.lit(int(p["delay_min_ms"])), "arrival_ms": F.col("due_ms")}).drop("due_ms")
+
+
+def profile_rows(ids: DataFrame, p: dict, seed: int, start_ms: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map a ``seq`` column (0, 1, 2, ...) to the profile's transactions."""
     name = p["profile"]
     seq = F.col("seq")
@@ -91,7 +109,7 @@ def profile_rows(ids: DataFrame, p: dict, seed: int, start_ms: int) -> DataFrame
         )
     return ids.select(
         F.lit(name).alias("profile"), seq, user_id.alias("user_id"), amount.alias("amount"),
-        ts_of(seq).alias("ts_ms"), arrival.cast("long").alias("arrival_ms"),
+        ts_of(seq).alias("ts_ms"), arrival.cast("long").alias("arrival_ms"), *keep,
     )
 
 

@@ -9,11 +9,11 @@ arrival order across micro-batches; within one they are sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.amounts import PARTS, amount_parts, finish_sum
+from ..functions.amounts import exact_sum_agg, finish_sum
 from ..functions.text import average_line, transaction_line
 from ..operators.rolling import global_rolling_average_by_arrival, rolling_average_by_arrival
 from ..operators.sweep import bucket_ms_for, running_totals
@@ -24,6 +24,12 @@ from .ledger import BatchLedger
 
 LIVE_SCHEMA = PAYMENTS_SCHEMA
 COUNT_SCHEMA = T.StructType([T.StructField("seen", T.LongType())])
+CLOCK_SCHEMA = "clock_ms long"
+LATEST_SCHEMA = ("user_id string, seq long, ts_ms long, arrival_ms long, window_sum double, "
+                 "window_count long, average_value double")
+STATE_SCHEMA = "user_id string, window_sum double, window_count long"
+ALERTS_SCHEMA = ("seq long, user_id string, ts_ms long, amount double, baseline_count long, "
+                 "baseline_average double")
 
 
 def _max_clock(df: DataFrame) -> int | None:
@@ -31,15 +37,26 @@ def _max_clock(df: DataFrame) -> int | None:
     return df.agg(F.max("arrival_ms")).first()[0]
 
 
-def _with_carry(ledger: BatchLedger, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's rows flagged new, after the previous batch's live rows."""
+def _with_carry(ledger: BatchLedger, batch: DataFrame, batch_id: int,
+                history: DataFrame | None = None) -> DataFrame:
+    """The batch's rows flagged new, after the previous batch's live rows.
+
+    ``history`` stands in for those of the batch before the first one.
+    """
     new = batch.select(*TRANSACTION_COLUMNS).withColumn("_new", F.lit(True))
     carry = ledger.read_batch(batch.sparkSession, "live", batch_id - 1, LIVE_SCHEMA)
+    carry = history if carry is None else carry
     if carry is None:
         return new
     return new.unionByName(carry.select(*TRANSACTION_COLUMNS).withColumn("_new", F.lit(False)))
 
 
+def _live_until(ttl_ms: int):
+    """The first clock value at which a row has left the open window; the
+    largest time there is stands for never."""
+    return F.coalesce(F.try_add(F.col("ts_ms"), F.lit(ttl_ms)), F.lit(2**63 - 1))
+
+
 def _processing_clock(batch: DataFrame) -> DataFrame:
     """Stamp every row of a micro-batch with the wall clock it is processed at."""
     return batch.withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
@@ -70,8 +87,7 @@ def global_average_batches(ledger: BatchLedger, ttl_ms: int, clock: str = "colum
                                                       line_prefix).alias("value")),
                              "average_lines", batch_id, fmt="text")
             now = _max_clock(both)
-            live = both.filter(F.col("ts_ms") + F.lit(ttl_ms) >= F.lit(now)) if now is not None \
-                else both.limit(0)
+            live = both.filter(_live_until(ttl_ms) >= F.lit(now))
             ledger.write(live.select(*TRANSACTION_COLUMNS), "live", batch_id)
         finally:
             both.unpersist()
@@ -79,55 +95,138 @@ def global_average_batches(ledger: BatchLedger, ttl_ms: int, clock: str = "colum
 
 
 def keyed_state_batches(ledger: BatchLedger, ttl_ms: int, clock: str = "column",
-                        bucket_ms: int | None = None):
+                        bucket_ms: int | None = None, history: DataFrame | None = None):
     """``foreachBatch`` function keeping per-user windows as tables.
 
-    Writes, per batch: ``averages`` (keyed arrival-clock result of every new
-    row), ``latest`` (each changed user's last result, an upsert log) and
-    ``state`` (each changed user's live sum and count at the batch clock, or
-    a deletion when the window has emptied).  ``clock="processing"`` judges
-    rows against the wall clock of the micro-batch instead of ``arrival_ms``.
+    Writes ``averages`` (keyed arrival-clock result of every new row) and keeps
+    two tables with one row per user: ``latest``, the user's last result, and
+    ``state``, the live sum and count at the batch clock, without users whose
+    window has emptied (``latest_averages`` and ``window_state`` read them).
+    ``clock="processing"`` judges rows against the wall clock of the micro-batch
+    instead of ``arrival_ms``.  ``history`` holds earlier valid transactions, in
+    the window from the first batch on but without results of their own.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         if clock != "column":
             batch = _processing_clock(batch)
-        both = _with_carry(ledger, batch, batch_id).persist()
+        both = _with_carry(ledger, batch, batch_id, history).persist()
         try:
             width = bucket_ms or bucket_ms_for(both.count())
             avgs = rolling_average_by_arrival(
                 both, ttl_ms, carry=("seq", "user_id", "ts_ms", "arrival_ms", "_new"),
-                bucket_ms=width).filter("_new").drop("_new")
+                bucket_ms=width).filter("_new").drop("_new").persist()
             ledger.write(avgs, "averages", batch_id)
             last = avgs.groupBy("user_id").agg(
                 F.max_by(F.struct("seq", "ts_ms", "arrival_ms", "window_sum", "window_count",
                                   "average_value"),
                          F.struct("arrival_ms", "seq")).alias("r")).select("user_id", "r.*")
-            ledger.write(last, "latest", batch_id)
+            ledger.upsert(last, "latest", batch_id, "user_id", ["arrival_ms", "seq"])
+            avgs.unpersist()
 
             now = _max_clock(both)
-            if now is None:
-                return
-            live = both.filter(F.col("ts_ms") + F.lit(ttl_ms) > F.lit(now))
+            live = both.filter(_live_until(ttl_ms) > F.lit(now))
             ledger.write(live.select(*TRANSACTION_COLUMNS), "live", batch_id)
-            sums = live.groupBy("user_id").agg(
-                *[F.sum(c).alias(p) for c, p in zip(amount_parts(F.col("amount")), PARTS)]
-            ).select("user_id", finish_sum().alias("window_sum"), F.col("n").alias("window_count"))
-            touched = both.select("user_id").distinct()
-            changes = touched.join(sums, "user_id", "left").select(
-                "user_id", "window_sum", F.coalesce("window_count", F.lit(0)).alias("window_count"),
-                F.col("window_count").isNull().alias("deleted"))
-            ledger.write(changes, "state", batch_id)
+            # Whoever had a live row before is among the rows at hand, so this is the whole table.
+            sums = live.groupBy("user_id").agg(*exact_sum_agg(F.col("amount"))).select(
+                "user_id", finish_sum().alias("window_sum"), F.col("n").alias("window_count"))
+            ledger.write(sums, "state", batch_id)
+            ledger.write(batch.sparkSession.createDataFrame([(now,)], CLOCK_SCHEMA), "clock", batch_id)
         finally:
             both.unpersist()
     return run
 
 
-def latest_per_user(ledger: BatchLedger, spark, name: str, schema) -> DataFrame:
-    """Read an upsert log as a table: each user's row from their latest batch."""
-    log = ledger.read_all(spark, name, schema)
-    cols = [c for c in log.columns if c not in ("user_id", "batch_id")]
-    return log.groupBy("user_id").agg(
-        F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select("user_id", "r.*")
+def latest_averages(ledger: BatchLedger, spark: SparkSession) -> DataFrame:
+    """Each user's last average."""
+    return ledger.read_table(spark, "latest", LATEST_SCHEMA)
+
+
+def window_state(ledger: BatchLedger, spark: SparkSession) -> DataFrame:
+    """Each user's live window after the last batch."""
+    newest = ledger.read_all(spark, "clock", CLOCK_SCHEMA).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return ledger.read_batch(spark, "state", newest, STATE_SCHEMA)
+
+
+def spending_alert_batches(ledger: BatchLedger, ttl_ms: int, factor: float = 10.0,
+                           bucket_ms: int | None = None):
+    """``foreachBatch`` function raising an alert, in table ``alerts``, for each
+    transaction of more than ``factor`` times its user's average before it.
+
+    The average is that of the user's live rows, the transaction itself left
+    out.  It must be positive; NaN, in it or as the amount, gives no alert.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        both = _with_carry(ledger, batch, batch_id).persist()
+        try:
+            width = bucket_ms or bucket_ms_for(both.count())
+            baselines = rolling_average_by_arrival(
+                both, ttl_ms, carry=("seq", "user_id", "ts_ms", "amount", "_new"), own=False, bucket_ms=width)
+            average = F.col("average_value")
+            alerts = baselines.filter(
+                F.col("_new") & ~F.isnan("amount") & ~F.isnan(average) & (average > 0)
+                & (F.col("amount") > F.lit(factor) * average))
+            ledger.write(alerts.select("seq", "user_id", "ts_ms", "amount", F.col("window_count").alias(
+                "baseline_count"), average.alias("baseline_average")), "alerts", batch_id)
+            live = both.filter(_live_until(ttl_ms) > F.lit(_max_clock(both)))
+            ledger.write(live.select(*TRANSACTION_COLUMNS), "live", batch_id)
+        finally:
+            both.unpersist()
+    return run
+
+
+def out_of_order_average_batches(ledger: BatchLedger, ttl_ms: int, lateness_ms: int):
+    """``foreachBatch`` function of the keyed average over files out of arrival order.
+
+    Rows carry ``file_no``, the order in which their files landed.  A row that
+    arrived over ``lateness_ms`` before the newest arrival in earlier files is too
+    late and goes to table ``too_late``.  The others wait in table ``waiting``
+    until nothing older can come; their results then go to ``averages``.  How files
+    share micro-batches changes nothing.  ``waiting_averages`` gives the results
+    that wait still.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = ledger.read_batch(spark, "clock", batch_id - 1, CLOCK_SCHEMA)
+        before = prev.first()[0] if prev is not None else None
+        # One row per landing file.
+        earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+        files = batch.groupBy("file_no").agg(F.max("arrival_ms").alias("top")).select(
+            "file_no", F.greatest(F.max("top").over(earlier), F.lit(before).cast("long")).alias("_newest"))
+        late = F.coalesce(F.col("arrival_ms") < F.col("_newest") - lateness_ms, F.lit(False))
+        judged = batch.join(files, "file_no").withColumn("_late", late)
+        ledger.write(judged.where("_late").select("file_no", *TRANSACTION_COLUMNS), "too_late", batch_id)
+
+        waiting = judged.where(~F.col("_late") & is_valid()).select(*TRANSACTION_COLUMNS)
+        held = ledger.read_batch(spark, "waiting", batch_id - 1, LIVE_SCHEMA)
+        if held is not None:
+            waiting = waiting.unionByName(held)
+        newest = batch.agg(F.greatest(F.max("arrival_ms"), F.lit(before).cast("long"))).first()[0]
+        final = F.lit(newest).cast("long") - lateness_ms
+        due = F.coalesce(F.col("arrival_ms") < final, F.lit(False))
+        both = _with_carry(ledger, waiting.where(due), batch_id).persist()
+        try:
+            ledger.write(_new_averages(both, ttl_ms), "averages", batch_id)
+            ledger.write(both.where(_live_until(ttl_ms) > final).select(*TRANSACTION_COLUMNS), "live", batch_id)
+            ledger.write(waiting.where(~due), "waiting", batch_id)
+            ledger.write(spark.createDataFrame([(newest,)], CLOCK_SCHEMA), "clock", batch_id)
+        finally:
+            both.unpersist()
+    return run
+
+
+def _new_averages(both: DataFrame, ttl_ms: int) -> DataFrame:
+    return rolling_average_by_arrival(
+        both, ttl_ms, carry=("seq", "user_id", "ts_ms", "_new"), bucket_ms=bucket_ms_for(both.count())
+    ).filter("_new").drop("_new")
+
+
+def waiting_averages(ledger: BatchLedger, spark: SparkSession, ttl_ms: int) -> DataFrame:
+    """Results of the rows that still wait for late files, as if none came."""
+    newest = ledger.read_all(spark, "clock", CLOCK_SCHEMA).agg(F.max("batch_id")).first()[0]
+    waiting = ledger.read_batch(spark, "waiting", newest, LIVE_SCHEMA)
+    return _new_averages(_with_carry(ledger, waiting, newest + 1), ttl_ms)
 
 
 def progress_batches(ledger: BatchLedger, every: int = 10, bucket_ms: int | None = None):
@@ -136,7 +235,7 @@ def progress_batches(ledger: BatchLedger, every: int = 10, bucket_ms: int | None
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = ledger.read_batch(spark, "count", batch_id - 1, COUNT_SCHEMA)
-        before = (prev.first()[0] if prev is not None else None) or 0
+        before = prev.first()[0] if prev is not None else 0
         rows = batch.select("seq", "ts_ms", "arrival_ms", F.lit(1).cast("long").alias("seen")).persist()
         width = bucket_ms or bucket_ms_for(rows.count())
         counted = running_totals(rows, [], "arrival_ms", ["seq"], ["seen"], width).persist()

@@ -42,6 +42,8 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 AVERAGES_SCHEMA = ("seq long, user_id string, ts_ms long, window_sum double, "
                    "window_count long, average_value double")
 EXPIRIES_SCHEMA = "seq long, user_id string, ts_ms long, amount double, expired_at_ms long"
+LOG_SCHEMA = ("seq long, user_id string, ts_ms long, amount double, clock_ms long, window_sum double, "
+              "window_count long, average_value double, expired boolean")
 LIVE_ROW_SCHEMA = "seq long, ts_ms long, amount double"
 
 _SCALE = 1 << 1074  # every finite double is an integer multiple of 2**-1074
@@ -78,8 +80,9 @@ class ExactSum:
 class KeyedWindowProcessor(StatefulProcessor):
     """Keyed TTL window over one user's transactions.
 
-    ``emit`` is ``"averages"`` (one row per transaction) or ``"expiries"``
-    (one row per transaction that has left the window).
+    ``emit`` is ``"averages"`` (one row per transaction), ``"expiries"`` (one row
+    per transaction that has left the window) or ``"log"``: both, with the clock
+    value of each; an expired transaction has zeros for its window.
     """
 
     def __init__(self, ttl_ms: int, emit: str = "averages", clock: str = "column") -> None:
@@ -137,17 +140,17 @@ class KeyedWindowProcessor(StatefulProcessor):
             while heap and heap[0][0] <= clock:
                 expires, eseq, ets, eamt = heapq.heappop(heap)
                 total.add(eamt, -1)
-                if self.emit == "expiries":
-                    out.append((eseq, user, ets, eamt, expires))
+                self._left(out, eseq, user, ets, eamt, expires, clock)
             total.add(amt)
-            if self.emit == "averages":
+            if self.emit != "expiries":
                 count = len(heap) + 1
                 s = total.value()
-                out.append((seq, user, ts, s, count, s / count))
+                window = (s, count, s / count)
+                out.append((seq, user, ts, *window) if self.emit == "averages"
+                           else (seq, user, ts, amt, clock, *window, False))
             if ts + self.ttl_ms <= clock:
                 total.add(amt, -1)
-                if self.emit == "expiries":
-                    out.append((seq, user, ts, amt, clock))
+                self._left(out, seq, user, ts, amt, clock, clock)
             else:
                 heapq.heappush(heap, (ts + self.ttl_ms, seq, ts, amt))
         self._save(heap, self._now(timerValues))
@@ -160,14 +163,23 @@ class KeyedWindowProcessor(StatefulProcessor):
         out = []
         while heap and heap[0][0] <= now:
             expires, seq, ts, amt = heapq.heappop(heap)
-            if self.emit == "expiries":
-                out.append((seq, user, ts, amt, expires))
+            self._left(out, seq, user, ts, amt, expires, now)
         self._save(heap, now)
         yield self._frame(out)
 
+    def _left(self, out: list, seq: int, user: str, ts: int, amt: float, expires: int, clock: int) -> None:
+        """Report a transaction that has left the window."""
+        if self.emit == "expiries":
+            out.append((seq, user, ts, amt, expires))
+        elif self.emit == "log":
+            out.append((seq, user, ts, amt, clock, 0.0, 0, 0.0, True))
+
     def _frame(self, out: list) -> pd.DataFrame:
         if self.emit == "averages":
             cols = ["seq", "user_id", "ts_ms", "window_sum", "window_count", "average_value"]
+        elif self.emit == "log":
+            cols = ["seq", "user_id", "ts_ms", "amount", "clock_ms", "window_sum", "window_count",
+                    "average_value", "expired"]
         else:
             cols = ["seq", "user_id", "ts_ms", "amount", "expired_at_ms"]
         return pd.DataFrame(out, columns=cols)
@@ -199,10 +211,13 @@ def keyed_window_stream(stream: DataFrame, ttl_ms: int, emit: str = "averages",
     dropped first.  The session must use the RocksDB state store
     (``use_rocksdb_state``) when the query starts.
     """
-    valid = valid_stream(stream)
-    schema = AVERAGES_SCHEMA if emit == "averages" else EXPIRIES_SCHEMA
-    return valid.select("seq", "user_id", "amount", "ts_ms", "arrival_ms", "arrival_ts").groupBy(
-        "user_id").transformWithStateInPandas(
+    return keyed_windows(valid_stream(stream), ttl_ms, emit, clock)
+
+
+def keyed_windows(valid: DataFrame, ttl_ms: int, emit: str = "averages", clock: str = "column") -> DataFrame:
+    """As ``keyed_window_stream``, for valid transactions that come once each."""
+    schema = {"averages": AVERAGES_SCHEMA, "expiries": EXPIRIES_SCHEMA, "log": LOG_SCHEMA}[emit]
+    return valid.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=KeyedWindowProcessor(ttl_ms, emit, clock),
         outputStructType=schema,
         outputMode="Append",

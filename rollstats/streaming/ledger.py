@@ -1,11 +1,12 @@
 """Per-micro-batch tables that make ``foreachBatch`` sinks exactly-once.
 
 A ``foreachBatch`` function may run again for the same batch id after a
-failure or restart.  Everything it writes therefore goes to a partition
-named by the batch id, replaced as a whole (dynamic partition overwrite), and
-anything carried from one batch to the next is read from the previous batch
-id's partition.  A retried batch reads the same input and carry and rewrites
-the same partitions, so it leaves no duplicate and loses nothing.
+failure or restart.  Everything it writes therefore goes to a folder named by
+the batch id, replaced as a whole, and anything carried from one batch to the
+next is read from the previous batch id's folder.  A retried batch reads the
+same input and carry and rewrites the same folders, so it leaves no duplicate
+and loses nothing.  Every batch writes its carry, if only an empty one; a carry
+that is missing is an error, never an empty start.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# Parts of a table that is kept by key; a batch rewrites those it changes.
+BUCKETS = 64
+
 
 class BatchLedger:
-    """Tables under ``root``, each partitioned by ``batch_id``."""
+    """Tables under ``root``, each with a folder for every ``batch_id``."""
 
     def __init__(self, root: str) -> None:
         self.root = root.rstrip("/")
@@ -26,19 +30,14 @@ class BatchLedger:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, batch_id: int, fmt: str = "parquet") -> None:
-        """Replace table ``name``'s partition for ``batch_id`` with ``df``."""
-        out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").format(fmt).save(self.path(name)))
+        """Replace what table ``name`` holds for ``batch_id`` by ``df``."""
+        df.write.mode("overwrite").format(fmt).save(f"{self.path(name)}/batch_id={batch_id}")
 
     def read_batch(self, spark: SparkSession, name: str, batch_id: int, schema) -> DataFrame | None:
-        """Partition ``batch_id`` of table ``name``, or None if it was never written."""
+        """What table ``name`` holds for ``batch_id``; None before the first batch."""
         if batch_id < 0:
             return None
-        try:
-            return spark.read.schema(schema).parquet(f"{self.path(name)}/batch_id={batch_id}")
-        except AnalysisException:
-            return None
+        return spark.read.schema(schema).parquet(f"{self.path(name)}/batch_id={batch_id}")
 
     def read_all(self, spark: SparkSession, name: str, schema) -> DataFrame:
         """Every batch's rows of parquet table ``name`` (empty if none were written)."""
@@ -49,3 +48,39 @@ class BatchLedger:
             return spark.read.schema(full).parquet(self.path(name))
         except AnalysisException:
             return spark.createDataFrame([], full)
+
+    def upsert(self, rows: DataFrame, name: str, batch_id: int, key: str, newest: list[str]) -> None:
+        """Merge ``rows`` into the table ``name``, which holds one row per ``key``.
+
+        The row with the largest ``newest`` columns stays.  Only the buckets of
+        keys that ``rows`` touch are written, as a new version beside the old one.
+        """
+        bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+        stored = self.read_table(rows.sparkSession, name, rows.schema, batch_id, touched)
+        others = [c for c in rows.columns if c != key]
+        merged = stored.unionByName(rows).groupBy(key).agg(
+            F.max_by(F.struct(*others), F.struct(*newest)).alias("r")).select(key, "r.*")
+        (merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{self.path(name)}/batch_id={batch_id}"))
+
+    def read_table(self, spark: SparkSession, name: str, schema, before: int | None = None,
+                   buckets: list[int] | None = None) -> DataFrame:
+        """The table that ``upsert`` keeps: the newest version of each bucket.
+
+        ``before`` leaves out the versions from that batch on, ``buckets`` all
+        other buckets.
+        """
+        if isinstance(schema, str):
+            schema = T.StructType.fromDDL(schema)
+        if before == 0:
+            return spark.createDataFrame([], schema)
+        versions = spark.read.schema("bucket int, batch_id long").parquet(self.path(name))
+        if before is not None:
+            versions = versions.where(F.col("batch_id") < before)
+        if buckets is not None:
+            versions = versions.where(F.col("bucket").isin(buckets))
+        # One row per bucket comes to the driver.
+        newest = versions.groupBy("bucket").agg(F.max("batch_id")).collect()
+        paths = [f"{self.path(name)}/batch_id={batch}/bucket={bucket}" for bucket, batch in newest]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("payments", "payment_feed", "events", "window_specs", "snapshot_times", "gen_profiles")
+TABLES = ("payments", "payment_feed", "events", "window_specs", "snapshot_times", "gen_profiles",
+          "payment_landings")
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ import pytest
 from helpers import DATA_DIR
 from oracle import duckdb_over, frames_match
 
-from rollstats.plans import events, feed, payments, streams
+from rollstats.plans import events, feed, landings, payments, streams
 
 SQL_DIR = Path(__file__).parent.parent / "rollstats" / "plans" / "sql"
 
@@ -36,20 +36,18 @@ KEYS = {
     "stream_window_state": ["user_id"],
     "latest_user_average": ["user_id"],
 }
-# Streaming queries are checked in test_streams; here the batch ones.
-BATCH = sorted(p.stem for p in SQL_DIR.glob("*.sql")
-               if p.stem not in ("stream_expiries", "stream_window_state", "latest_user_average"))
+STATED = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def query(name):
-    for module in (payments, events, feed, streams):
+    for module in (payments, events, feed, landings, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("name", STATED)
 def test_matches_sql(spark, name, tables):
     folder = str(DATA_DIR / tables)
     got = query(name)(spark, folder).toPandas()

@@ -5,11 +5,13 @@ import pytest
 from helpers import DATA_DIR
 from oracle import frames_match
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rollstats.operators import expiry, rolling
-from rollstats.plans import feed, payments, streams
+from rollstats.plans import feed, generator, payments, streams
 from rollstats.sources.payments import PAYMENTS_SCHEMA
-from rollstats.streaming.carried import clean_batches, transaction_line_batches
+from rollstats.streaming.carried import (clean_batches, keyed_state_batches, latest_averages, out_of_order_average_batches,
+                                         transaction_line_batches, waiting_averages, window_state)
 from rollstats.streaming.keyed import AVERAGES_SCHEMA, keyed_window_stream, restore_state_provider, use_rocksdb_state
 from rollstats.streaming.ledger import BatchLedger
 from rollstats.streaming.sources import payments_stream
@@ -112,3 +114,66 @@ def test_the_largest_timestamp_never_leaves(spark):
     assert rolling.rolling_average(tx, 9000).count() == 3
     left = {r.seq: r.expired_at_ms for r in expiry.timer_expiries(tx, 9000).select("seq", F.col("expired_at_ms")).collect()}
     assert left == {1: last, 2: 9005, 3: 9007}
+
+
+def test_user_tables_hold_one_row_per_user_and_replays_change_nothing(spark, tmp_path):
+    # Made-up payments: the window of a has emptied by the second batch.
+    batches = [
+        [(1, "a", 1.0, 1000, 1000), (2, "b", 2.0, 2000, 2000)],
+        [(3, "b", 4.0, 10_500, 10_500)],
+    ]
+    ledger = BatchLedger(f"{tmp_path}/out")
+    step = keyed_state_batches(ledger, 9000)
+    for number in (0, 1, 1):
+        step(spark.createDataFrame(batches[number], PAYMENTS_SCHEMA), number)
+        latest = {r.user_id: (r.seq, r.window_sum) for r in latest_averages(ledger, spark).collect()}
+        state = [tuple(r) for r in window_state(ledger, spark).orderBy("user_id").collect()]
+        if number == 0:
+            assert latest == {"a": (1, 1.0), "b": (2, 2.0)}
+            assert state == [("a", 1.0, 1), ("b", 2.0, 1)]
+        else:
+            assert latest == {"a": (1, 1.0), "b": (3, 6.0)}
+            assert state == [("b", 6.0, 2)]
+
+
+def test_a_lost_carry_is_an_error(spark, tmp_path):
+    step = keyed_state_batches(BatchLedger(f"{tmp_path}/out"), 9000)
+    with pytest.raises(AnalysisException):
+        step(spark.createDataFrame([(1, "a", 1.0, 1000, 1000)], PAYMENTS_SCHEMA), 3)
+
+
+@pytest.mark.parametrize("cuts", [[1, 2, 3, 4], [2, 4], [4]])
+def test_out_of_order_files_give_the_same_rows_in_any_batches(spark, tmp_path, cuts):
+    # Made-up landings: seq 4 comes late but in time, seq 6 too late.
+    landed = [(1, "a", 1.0, 1000, 1000, 1), (2, "a", 2.0, 5000, 5000, 1), (3, "a", 4.0, 9000, 9000, 2),
+              (4, "a", 8.0, 4000, 4000, 3), (5, "a", 16.0, 20_000, 20_000, 3), (6, "a", 32.0, 14_000, 14_000, 4)]
+    rows = spark.createDataFrame(landed, "seq long, user_id string, amount double, ts_ms long, arrival_ms long, file_no long")
+    ledger = BatchLedger(f"{tmp_path}/out")
+    step = out_of_order_average_batches(ledger, 9000, 5000)
+    for number, cut in enumerate(cuts):
+        step(rows.where(F.col("file_no").between(cuts[number - 1] + 1 if number else 1, cut)), number)
+    done = ledger.read_all(spark, "averages", AVERAGES_SCHEMA).drop("batch_id").unionByName(
+        waiting_averages(ledger, spark, 9000))
+    assert sorted((r.seq, r.window_sum) for r in done.collect()) == [(1, 1.0), (2, 11.0), (3, 15.0), (4, 9.0), (5, 16.0)]
+    late = ledger.read_all(spark, "too_late", PAYMENTS_SCHEMA)
+    assert [r.seq for r in late.collect()] == [6]
+
+
+def test_endless_source_gives_the_generated_rows(spark):
+    folder = str(DATA_DIR / "sf0.001")
+    got = generator.stream_generated_transactions(spark, folder).toPandas()
+    assert frames_match(got, generator.generate_from_profiles(spark, folder).toPandas(), ["profile", "seq"]) == []
+
+
+def test_live_job_judges_windows_by_the_wall_clock(spark):
+    folder = str(DATA_DIR / "sf0.001")
+    ttl = {r.profile: r.ttl_ms for r in spark.read.parquet(f"{folder}/gen_profiles.parquet").collect()}
+    rows = generator.live_keyed_average_job(spark, folder).toPandas().sort_values("seq")
+    assert len(rows) > 0 and (rows.clock_ms >= rows.ts_ms).all()
+    for profile, part in rows.groupby("profile"):
+        assert list(part.seq) == list(range(len(part)))
+        for _, user in part.groupby("user_id"):
+            seen = list(user.itertuples())
+            for k, j in enumerate(seen):
+                window = [i.amount for i in seen[:k] if i.ts_ms + ttl[profile] > j.clock_ms] + [j.amount]
+                assert len(window) == j.window_count and sum(window) == pytest.approx(j.window_sum)

@@ -18,7 +18,7 @@ from rollstats.operators import expiry, rolling
 from rollstats.plans.common import payments as valid_payments
 from rollstats.sources.feed import parse_feed, read_payment_feed
 from rollstats.streaming.carried import (clean_batches, global_average_batches, keyed_state_batches,
-                                         latest_per_user, progress_batches)
+                                         latest_averages, progress_batches, window_state)
 from rollstats.streaming.jobs import run_global_average_job, run_keyed_average_job
 from rollstats.streaming.keyed import (AVERAGES_SCHEMA, EXPIRIES_SCHEMA, keyed_window_stream,
                                        restore_state_provider, use_rocksdb_state)
@@ -130,14 +130,12 @@ def test_carried_keyed_tables(spark, scratch, batch_tx):
     avgs = rolling.rolling_average_by_arrival(batch_tx, 9000, carry=("seq", "user_id", "ts_ms", "arrival_ms"))
     got = ledger.read_all(spark, "averages", AVERAGES_SCHEMA).drop("batch_id")
     compare(got, avgs.drop("arrival_ms"), ["seq"])
-    latest = latest_per_user(ledger, spark, "latest", "user_id string, seq long, ts_ms long, "
-                             "arrival_ms long, window_sum double, window_count long, average_value double")
+    latest = latest_averages(ledger, spark)
     last = avgs.groupBy("user_id").agg(F.max_by(F.struct(*[c for c in avgs.columns if c != "user_id"]),
                                                 F.struct("arrival_ms", "seq")).alias("r")).select("user_id", "r.*")
     compare(latest, last, ["user_id"])
     clock = batch_tx.agg(F.max("arrival_ms")).first()[0]
-    state = latest_per_user(ledger, spark, "state", "user_id string, window_sum double, "
-                            "window_count long, deleted boolean").filter("not deleted").drop("deleted")
+    state = window_state(ledger, spark)
     live = batch_tx.filter(F.col("ts_ms") > clock - 9000).groupBy("user_id").agg(
         F.sum("amount").alias("window_sum"), F.count("*").alias("window_count"))
     compare(state, live, ["user_id"])
