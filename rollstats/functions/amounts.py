@@ -5,17 +5,19 @@ amount (1e16) that has left the window must stop mattering, and a NaN must
 poison only the windows that contain it.  Summing doubles and subtracting
 them again drifts, so every amount is split into *parts* that add up exactly:
 
-* ``s``    finite amount as ``decimal(38, 12)`` (0 when not representable),
-* ``fine`` what is left of the amount beyond 12 decimal places,
-* ``big``  finite amounts too large for the decimal, summed as double,
-* ``n``    number of rows,
-* ``nan``  number of NaN amounts,
+* ``d0`` to ``d4``  the amount's binary digits in groups of 26 bits, as whole
+  numbers: ``amount = d0 * 2**-38 + d1 * 2**-12 + ... + d4 * 2**66 + rest``,
+* ``rest``  what lies below 2**-39, and the whole of an amount from 2**92 on, as
+  a double.  An amount of 0.001 or more leaves at most 25 bits there, so these
+  too add up without rounding,
+* ``n``     number of rows,
+* ``nan``   number of NaN amounts,
 * ``pinf`` / ``ninf`` number of +Infinity / -Infinity amounts.
 
 Parts can be negated (a row leaving) and summed with ordinary ``sum``, so a
-window sum is a difference of two running sums.  ``finish_sum`` turns summed
-parts back into the double a straight summation of the window would give,
-rounded once from the exact value.
+window sum is a difference of two running sums.  The digits are summed as long
+integers, which neither round nor, below 2**37 rows, overflow.  ``finish_sum``
+turns summed parts back into the double nearest to the exact sum.
 """
 
 from __future__ import annotations
@@ -23,15 +25,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type that carries finite amounts exactly to 12 decimal places.
-SUM_TYPE = "decimal(38,12)"
-# Decimal type for the rest, which is below 10**-12.
-FINE_TYPE = "decimal(38,30)"
-# Finite amounts at or above this magnitude do not fit SUM_TYPE with room for
-# summing; they are added as doubles instead.
-BIG_AMOUNT = 1e22
+DIGIT_BITS = 26
+# Weight of each group of digits, as a power of two.
+EXPONENTS = tuple(range(-38, 92, DIGIT_BITS))
+DIGITS = tuple(f"d{i}" for i in range(len(EXPONENTS)))
+# From here on an amount has no digits, only ``rest``.
+LIMIT = 2.0 ** (EXPONENTS[-1] + DIGIT_BITS)
 
-PARTS = ("s", "fine", "big", "n", "nan", "pinf", "ninf")
+PARTS = (*DIGITS, "rest", "n", "nan", "pinf", "ninf")
 
 
 def amount_parts(amount: Column, sign: int = 1, present: Column | None = None) -> list[Column]:
@@ -40,63 +41,63 @@ def amount_parts(amount: Column, sign: int = 1, present: Column | None = None) -
     ``present`` (boolean column) zeroes every part where it is false, for rows
     that carry a position in the sweep but no amount.
     """
-    a = amount
-    finite = ~F.isnan(a) & (F.abs(a) != F.lit(float("inf")))
-    small = finite & (F.abs(a) < F.lit(BIG_AMOUNT))
-    s = F.when(small, a).otherwise(F.lit(0.0)).cast(SUM_TYPE)
-    fine = F.when(small, a - s.cast("double")).otherwise(F.lit(0.0)).cast(FINE_TYPE)
-    big = F.when(finite & ~small, a).otherwise(F.lit(0.0))
-    n = F.lit(1).cast("long")
-    nan = F.isnan(a).cast("long")
-    pinf = (a == F.lit(float("inf"))).cast("long")
-    ninf = (a == F.lit(float("-inf"))).cast("long")
-    cols = [s, fine, big, n, nan, pinf, ninf]
+    infinity = F.lit(float("inf"))
+    finite = ~F.isnan(amount) & (F.abs(amount) != infinity)
+    a = F.when(finite & (F.abs(amount) < F.lit(LIMIT)), amount).otherwise(F.lit(0.0))
+    # The amount in units of each weight; scaling by powers of two is exact.
+    units = [F.rint(a * F.lit(2.0 ** -e)) for e in EXPONENTS]
+    above = [u * F.lit(2.0 ** DIGIT_BITS) for u in units[1:]]
+    digits = [u - higher for u, higher in zip(units, above)] + [units[-1]]
+    rest = F.when(finite, amount - units[0] * F.lit(2.0 ** EXPONENTS[0])).otherwise(F.lit(0.0))
+    cols = [
+        *[d.cast("long") for d in digits], rest, F.lit(1).cast("long"), F.isnan(amount).cast("long"),
+        (amount == infinity).cast("long"), (amount == -infinity).cast("long"),
+    ]
     if sign != 1:
         cols = [F.negate(c) for c in cols]
     if present is not None:
-        zero = {"s": F.lit(0).cast(SUM_TYPE), "fine": F.lit(0).cast(FINE_TYPE), "big": F.lit(0.0)}
-        cols = [F.when(present, c).otherwise(zero.get(name, F.lit(0).cast("long")))
-                for name, c in zip(PARTS, cols)]
+        cols = [F.when(present, c).otherwise(zero) for c, zero in zip(cols, zero_parts())]
     return [c.alias(name) for name, c in zip(PARTS, cols)]
 
 
 def zero_parts() -> list[Column]:
     """Parts of a row that holds no amount (a marker or query row)."""
-    return [
-        F.lit(0).cast(SUM_TYPE).alias("s"),
-        F.lit(0).cast(FINE_TYPE).alias("fine"),
-        F.lit(0.0).alias("big"),
-        *[F.lit(0).cast("long").alias(p) for p in PARTS[3:]],
-    ]
+    return [(F.lit(0.0) if p == "rest" else F.lit(0).cast("long")).alias(p) for p in PARTS]
 
 
 def without_amount(amount: Column) -> dict[str, Column]:
     """Summed parts less those of one ``amount`` among them."""
-    # One digit less on either side keeps every decimal place of the difference.
-    narrow = {"s": "decimal(37,12)", "fine": "decimal(37,30)"}
-    return {
-        name: F.col(name).cast(narrow[name]) - part.cast(narrow[name]) if name in narrow else F.col(name) - part
-        for name, part in zip(PARTS, amount_parts(amount))
-    }
+    return {name: F.col(name) - part for name, part in zip(PARTS, amount_parts(amount))}
 
 
-def finish_sum(prefix: str = "") -> Column:
+def finish_sum() -> Column:
     """The window sum as a double from summed parts.
 
     NaN if the window holds a NaN or both infinities, an infinity if it holds
-    only that one, otherwise the exact decimal sum rounded to double (plus any
-    out-of-range finite amounts).
+    only that one, otherwise the exact sum, rounded once.
     """
-    def c(part: str) -> Column:
-        return F.col(prefix + part)
-
-    exact = c("s").cast("double") + c("fine").cast("double") + c("big")
-    return (
-        F.when((c("nan") > 0) | ((c("pinf") > 0) & (c("ninf") > 0)), F.lit(float("nan")))
-        .when(c("pinf") > 0, F.lit(float("inf")))
-        .when(c("ninf") > 0, F.lit(float("-inf")))
-        .otherwise(exact)
-    )
+    base, half = 2 ** DIGIT_BITS, 2 ** (DIGIT_BITS - 1)
+    # Carry what exceeds a group of digits into the next, lowest first.
+    carry, digits = F.lit(0).cast("long"), []
+    for name in DIGITS[:-1]:
+        group = F.col(name) + carry
+        carry = F.shiftright(group + F.lit(half), DIGIT_BITS)
+        digits.append(group - carry * F.lit(base))
+    digits.append(F.col(DIGITS[-1]) + carry)
+    digits = [d.cast("double") * F.lit(2.0 ** e) for d, e in zip(digits, EXPONENTS)]
+    # Two groups fill a double exactly.
+    low, middle, high = digits[0] + digits[1], digits[2] + digits[3], digits[4]
+    # Keep what each addition rounds away, and add it last.
+    upper = high + middle
+    total = upper + low
+    lost = ((high - upper) + middle) + ((upper - total) + low)
+    # Added rather than chosen, so that Spark computes what the terms share once.
+    special = (
+        F.when((F.col("nan") > 0) | ((F.col("pinf") > 0) & (F.col("ninf") > 0)), F.lit(float("nan")))
+        .when(F.col("pinf") > 0, F.lit(float("inf")))
+        .when(F.col("ninf") > 0, F.lit(float("-inf")))
+        .otherwise(F.lit(0.0)))
+    return total + (lost + F.col("rest")) + special
 
 
 def exact_sum_agg(amount: Column) -> list[Column]:

@@ -73,7 +73,7 @@ def window_deltas(
         t = enter_t if enter else F.when(stale, arr).otherwise(expire_t)
         k = F.lit(1) if enter else F.when(stale, F.lit(1)).otherwise(F.lit(0))
         sub = F.lit(0) if enter else F.lit(1)
-        parts = amount_parts(F.col("amount"), 1 if enter else -1, present=counted)
+        parts = [(F.col("_in_" + p) if enter else F.negate("_in_" + p)).alias(p) for p in PARTS]
         fields = [
             t.cast("long").alias("_t"),
             k.alias("_k"),
@@ -89,7 +89,10 @@ def window_deltas(
         return F.struct(*fields)
 
     carry_extra = [c for c in carry if c not in tiebreak and c not in keys]
-    d = tx.select(*keys, F.explode(F.array(row("enter"), row("leave"))).alias("_d"))
+    # Both rows of a transaction share its parts.
+    split = tx.withColumns({
+        "_in_" + p: part for p, part in zip(PARTS, amount_parts(F.col("amount"), present=counted))})
+    d = split.select(*keys, F.explode(F.array(row("enter"), row("leave"))).alias("_d"))
     d = d.select(*keys, "_d.*").filter(F.col("_keep")).drop("_keep")
     return d.select(*keys, "_t", "_k", *tiebreak, "_sub", *PARTS, "_out", *carry_extra,
                     *["_id_" + c for c in identity])
@@ -128,12 +131,11 @@ def trailing_window(
     if not own:
         swept = swept.filter("_out").withColumns(without_amount(F.col("amount")))
     out = swept.filter(F.col("_out") & (F.col("n") > 0))
-    window_sum = finish_sum()
-    return out.select(
+    return out.select(*carry, "n", finish_sum().alias("window_sum")).select(
         *carry,
-        window_sum.alias("window_sum"),
+        "window_sum",
         F.col("n").alias("window_count"),
-        average(window_sum, F.col("n")).alias("average_value"),
+        average(F.col("window_sum"), F.col("n")).alias("average_value"),
     )
 
 

@@ -26,7 +26,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Default bucket width in ms.  One minute keeps a bucket of even a very hot
 # key to a few million rows at 100 TB while the per-key offset table stays at
@@ -107,17 +106,7 @@ def running_totals(
 
     cond = [local[_BUCKET] == offsets["_o_b"]] + [local[k] == offsets["_o_" + k] for k in keys]
     joined = local.join(offsets, cond, "left")
-    types = {f.name: f.dataType for f in df.schema.fields}
-
-    def total(value: str) -> Column:
-        kind = types[value]
-        if isinstance(kind, DecimalType):
-            # One digit less on either side keeps every decimal place of the sum.
-            kind = DecimalType(37, kind.scale)
-        before = F.coalesce(F.col("_o_" + value).cast(kind), F.lit(0).cast(kind))
-        return (F.col(value).cast(kind) + before).cast(types[value]).alias(value)
-
     return joined.select(
         *[c for c in local.columns if c not in values and c != _BUCKET],
-        *[total(v) for v in values],
+        *[(F.col(v) + F.coalesce(F.col("_o_" + v), F.lit(0))).alias(v) for v in values],
     )
