@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 PROFILE_COLUMNS = ("profile", "num_users", "amount_min", "amount_max", "whole_amounts",
                    "gap_min_ms", "gap_max_ms", "delay_min_ms", "delay_max_ms")
-# Generator profiles read into the driver must stay a small parameter table.
-MAX_PROFILES = 10_000
 
 
 def uniform(seed: int, profile: str, field: str, row_id: Column) -> Column:
@@ -117,11 +115,8 @@ def generate_from_profiles(spark: SparkSession, profiles: DataFrame, n: int, see
                            start_ms: int) -> DataFrame:
     """``n`` rows for every profile of a profiles table, unioned.
 
-    The profiles table is a small parameter table; its size is checked
-    before it is read into the driver.
+    The profiles table is a small parameter table, read into the driver.
     """
-    if profiles.count() > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} generator profiles")
     rows = [r.asDict() for r in profiles.select(*PROFILE_COLUMNS).collect()]
     parts = [generate_profile(spark, p, n, seed, start_ms) for p in sorted(rows, key=lambda r: r["profile"])]
     out = parts[0]
