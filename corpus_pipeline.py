@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollstats.llm import curriculum, exact_dedup, packing, quality, simhash
-from rollstats.llm.storage import materialise
+from rollstats.llm.storage import materialise, with_places
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -30,8 +30,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return packing.pack(docs)
+    """Pack what is left into training sequences, in the order of the mixture."""
+    return packing.pack(with_places(docs), place="place")
 
 
 STAGES = [

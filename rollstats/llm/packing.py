@@ -9,6 +9,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ WINDOW = 2048
 END_OF_TEXT = 1
 #: Words whose ids a worker keeps; it starts anew when they are that many.
 KEPT_WORDS = 400_000
+#: An ordered table is cut into so many parts, each with shares of its own.
+PARTS = 128
 
 
 #: How byte_bpe_50k splits a text before merging.
@@ -74,34 +77,38 @@ def _tokenizer(ranks_file: str) -> WordTokenizer:
     return WordTokenizer(ranks_file)
 
 
-def tokenized(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
+def tokenized(docs: DataFrame, ranks_file: str, window: int = WINDOW, place: str | None = None) -> DataFrame:
     """Each document's ids and an end mark, in packets of at most ``window`` ids.
 
-    Returns ``doc_id, source, doc_tokens, start, length, ids`` with 16-bit ids.
+    Returns ``doc_id, source, place, doc_tokens, start, length, ids`` with 16-bit
+    ids; ``place`` is the column of that name, or null.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(ranks_file)
         end = END_OF_TEXT.to_bytes(2, "little")
         for batch in slices(batches):
             rows: list[tuple] = []
-            for doc_id, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for doc_id, source, number, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 ids = tokenizer.ids(text or "") + end
                 total = len(ids) // 2
                 rows += [
-                    (doc_id, source, total, start, min(window, total - start), ids[2 * start : 2 * (start + window)])
+                    (doc_id, source, number, total, start, min(window, total - start), ids[2 * start : 2 * (start + window)])
                     for start in range(0, total, window)
                 ]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names
             )
 
-    names = ["doc_id", "source", "doc_tokens", "start", "length", "ids"]
-    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    schema = "doc_id long, source string, doc_tokens long, start long, length long, ids binary"
-    return docs.select("doc_id", "source", "text").mapInArrow(encode, schema)
+    names = ["doc_id", "source", "place", "doc_tokens", "start", "length", "ids"]
+    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    schema = "doc_id long, source string, place long, doc_tokens long, start long, length long, ids binary"
+    number = (F.col(place) if place else F.lit(None)).cast("long").alias("place")
+    return docs.select("doc_id", "source", number, "text").mapInArrow(encode, schema)
 
 
-def serving_order(packets: DataFrame, weights: Mapping[str, float] | None = None, window: int = WINDOW) -> DataFrame:
+def serving_order(
+    packets: DataFrame, weights: Mapping[str, float] | None = None, window: int = WINDOW, by_place: bool = False
+) -> DataFrame:
     """``row_id, position``: the tokens that are served before each packet.
 
     Deficit round-robin: in each round a source is credited its share of
@@ -111,17 +118,33 @@ def serving_order(packets: DataFrame, weights: Mapping[str, float] | None = None
     which running totals give for all packets at once.  Without ``weights``,
     sources get shares as large as their tokens, and all last to the end.
 
+    Each source's queue follows a hash of the document ids or, with
+    ``by_place``, the documents' places.  Shares without ``weights`` are then
+    taken anew for each of ``PARTS`` equal parts of the table, so that a source
+    is served when the table has it.
+
     ``packets`` needs ``row_id`` (rising within a document), ``doc_id``,
-    ``source`` and ``length``.
+    ``source`` and ``length``, and for ``by_place`` also ``place``, which numbers
+    the documents from 0.
     """
     queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
-    queued = running_total(
-        packets.select("row_id", "doc_id", "length", queue.alias("queue"), "source"),
-        ["queue"], hash_stretch(F.col("doc_id")), [F.xxhash64("doc_id"), "row_id"], "length",
-    )
-    total = packets.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    part, stretch, order = F.lit(0), hash_stretch(F.col("doc_id")), [F.xxhash64("doc_id")]
+    places = ["place"] if by_place else []
+    if by_place:
+        count = packets.agg(F.coalesce(F.max("place"), F.lit(0)) + 1).first()[0]
+        stretch, order = F.expr(f"place * {STRETCHES} div {count}"), places
+        if weights is None:
+            part = F.expr(f"cast(place * {PARTS} div {count} as int)")
+    queues = packets.select("row_id", "doc_id", *places, "length", queue.alias("queue"), "source", part.alias("part"))
+    queued = running_total(queues, ["queue", "part"], stretch, [*order, "row_id"], "length")
+    sums = dict(map(tuple, queues.groupBy("part").agg(F.sum("length")).collect()))
+    sizes = [sums.get(k, 0) for k in range(PARTS)]
+    total = sum(sizes)
+    earlier = F.lit(0)
     if weights is None:
-        share = F.col("group_total") / F.lit(total)
+        of_part = lambda values: F.get(F.array(*map(F.lit, values)), F.col("part"))
+        share = F.col("group_total") / of_part(sizes)
+        earlier = of_part([0, *accumulate(sizes[:-1])]) / window
         rounds = total / window
     else:
         if min(weights.values()) <= 0:
@@ -129,16 +152,20 @@ def serving_order(packets: DataFrame, weights: Mapping[str, float] | None = None
         given = F.element_at(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)), F.col("source"))
         share = F.coalesce(given, F.lit(min(weights.values()))) / sum(weights.values())
         rounds = total / window / (min(weights.values()) / sum(weights.values()))
-    served = queued.withColumn("round", F.ceil((F.col("before") + F.col("length")) / (share * window)))
+    served = queued.withColumn("round", F.ceil(earlier + (F.col("before") + F.col("length")) / (share * window)))
     stretch = F.floor(F.col("round") * (STRETCHES / (rounds + 2))).cast("long")
     return running_total(
-        served.select("row_id", "queue", "length", "round", F.lit(0).alias("all")),
-        ["all"], stretch, ["round", "queue", "row_id"], "length",
+        served.select("row_id", "queue", *places, "length", "round", F.lit(0).alias("all")),
+        ["all"], stretch, ["round", "queue", *places, "row_id"], "length",
     ).select("row_id", F.col("before").alias("position"))
 
 
 def pack(
-    docs: DataFrame, ranks_file: str | None = None, weights: Mapping[str, float] | None = None, window: int = WINDOW
+    docs: DataFrame,
+    ranks_file: str | None = None,
+    weights: Mapping[str, float] | None = None,
+    window: int = WINDOW,
+    place: str | None = None,
 ) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens mixed from all sources.
 
@@ -147,7 +174,9 @@ def pack(
     by default it is ``byte_bpe_50k.tiktoken`` in the folder that
     ``TOKENIZER_DIR`` names, whose ids are those of ``byte_bpe_50k.json``.  Documents are served in the
     order of :func:`serving_order`, one after the other, and cut where a
-    sequence is full; only the very last sequence may need padding.
+    sequence is full; only the very last sequence may need padding.  Where the
+    documents already lie in training order, ``place`` names the column that
+    numbers them from 0; sequences then keep to that order.
 
     Returns one row for each piece: ``doc_id, start, length, ids_crc32,
     doc_tokens, sequence_id, offset, source``, where ``start`` counts the
@@ -158,8 +187,8 @@ def pack(
     input columns are ignored.
     """
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packets = materialise(tokenized(docs, path, window).withColumn("row_id", F.monotonically_increasing_id()), "token-packets")
-    placed = packets.join(serving_order(packets, weights, window), "row_id")
+    packets = materialise(tokenized(docs, path, window, place).withColumn("row_id", F.monotonically_increasing_id()), "token-packets")
+    placed = packets.join(serving_order(packets, weights, window, place is not None), "row_id")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ..plans.common import shared_folder
 
@@ -18,3 +19,18 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_places(table: DataFrame) -> DataFrame:
+    """``table`` with ``place``: its rows numbered from 0 in the order they were written in.
+
+    ``table`` must come straight from a Parquet folder that Spark wrote.  There,
+    the numbers in the file names follow the order, as do the rows of each file.
+    """
+    rows = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    # File numbers beyond five digits make the name longer.
+    earlier = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    placed = rows.join(F.broadcast(starts), "_file").withColumn("place", F.col("_start") + F.col("_index"))
+    return placed.drop("_file", "_index", "_start")

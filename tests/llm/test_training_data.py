@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rollstats.llm import curriculum, neighbours, packing
+from rollstats.llm.storage import materialise
 
 
 def vectors(spark, rows):
@@ -102,6 +104,21 @@ def test_sequences_keep_to_the_mixture(spark):
             assert all(abs(given[s] - share[s] * at) <= 250 for s in share)
 
 
+def test_sequences_follow_the_curriculum(spark, docs):
+    frame = docs([(k, "word " * 20 + "end", "early" if k % 2 else "late") for k in range(4000)])
+    mixed = curriculum.apply_curriculum(frame, weights=(1.0, 1.0), ramps=(-1.0, 1.0), share=2.0, repeats=2)
+    pieces = corpus_pipeline.pack_sequences(spark, materialise(mixed, "mixed"), "").collect()
+    middle = max(piece.sequence_id for piece in pieces) / 2
+    tokens, seen = defaultdict(int), defaultdict(list)
+    for piece in pieces:
+        tokens[piece.source, piece.sequence_id < middle] += piece.length
+        if piece.start == 0:
+            seen[piece.doc_id].append(piece.sequence_id)
+    for source, share in (("early", 0.75), ("late", 0.25)):
+        assert tokens[source, True] / (tokens[source, True] + tokens[source, False]) == pytest.approx(share, abs=0.03)
+    assert all(len(places) == 2 and max(places) - min(places) > 10 for places in seen.values())
+
+
 def test_mixture_reaches_its_targets(docs):
     sizes = {"a": [5] * 200, "b": [40] * 50, "c": [7] * 300, "d": [100], None: [3] * 100}
     rows, k = [], 0
