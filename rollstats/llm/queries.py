@@ -15,15 +15,9 @@ PAGE_RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-#: Sites known for spam.
-BLOCKED_SITES = (
-    "ads-track.example.com/",
-    "adult-x.example.net/",
-    "casino-win.example.com/",
-    "cheap-pills.example.com/",
-    "free-bets.example.com/",
-    "spam-farm.example.com/",
-)
+#: Sites known for spam, which come back under other domain endings.
+SPAM_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+BLOCKED_SITES = tuple(f"{site}.example.{ending}/" for site in SPAM_SITES for ending in ("com", "net", "org"))
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
