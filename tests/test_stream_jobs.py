@@ -48,6 +48,28 @@ def test_other_streams_read_tables_of_several_files(spark, split_tables, stream)
     assert stream(spark, split_tables).count() > 0
 
 
+def test_keyed_streams_read_bounded_batches(spark, split_tables, tmp_path, monkeypatch):
+    rows = payments.read_payments(spark, f"{split_tables}/payments.parquet").count()
+    whole = streams.stream_expiries(spark, split_tables).toPandas()
+    monkeypatch.setattr(streams, "KEYED_BATCH_ROWS", rows // 3 + 1)
+    monkeypatch.setattr(streams, "job_folder", lambda spark, job, fresh: str(tmp_path / job))
+    for stream, batch in ((streams.stream_rolling_average, payments.rolling_average_by_arrival),
+                          (streams.keyed_average_job, payments.backfill_user_averages)):
+        assert frames_match(stream(spark, split_tables).toPandas(), batch(spark, split_tables).toPandas(), ["seq"]) == []
+    assert frames_match(streams.stream_expiries(spark, split_tables).toPandas(), whole, ["seq"]) == []
+    for job in ("stream_keyed_averages", "stream_keyed_expiries", "keyed_average_job"):
+        landed = [spark.read.parquet(str(file)).agg(F.count("*"), F.min("arrival_ms"), F.max("arrival_ms")).first()
+                  for file in sorted((tmp_path / job / "landed").glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)]
+        assert len(landed) == 3 and max(row[0] for row in landed) < rows / 2
+        assert all(one[2] <= other[1] for one, other in zip(landed, landed[1:]))
+        assert len([*(tmp_path / job).glob("checkpoint/**/commits/[0-9]*")]) >= 3
+
+
+def test_keyed_streams_take_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], PAYMENTS_SCHEMA).write.parquet(f"{tmp_path}/payments.parquet")
+    assert streams.stream_expiries(spark, str(tmp_path)).count() == 0
+
+
 def test_window_state_holds_the_users_live_at_the_end(spark, split_tables):
     tx = payments.clean_payments(spark, split_tables)
     clock = tx.agg(F.max("arrival_ms")).first()[0]
