@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import curriculum, exact_dedup, license_scan, neighbours, packing, quality, simhash, token_counts, toxicity, url_filter
+from . import (
+    curriculum, exact_dedup, languages, license_scan, neighbours, packing, quality, search, simhash, token_counts, toxicity,
+    url_filter, whitening,
+)
 
 #: Which parts of the web to take pages from.
 PAGE_RULES = {
@@ -78,3 +81,19 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """A quality score for each document."""
     docs = _table(spark, tables, "documents")
     return quality.score_quality(docs, quality.learn_quality(docs, _table(spark, tables, "labels")))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main language of each document."""
+    docs = _table(spark, tables, "documents")
+    return languages.identify_languages(docs, languages.learn_languages(docs)).drop("spans")
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector along the 16 leading principal components, at variance one."""
+    return whitening.whiten(_table(spark, tables, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return search.search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
