@@ -1,5 +1,8 @@
 """The ready-made streams over tables of several files, and rows at the edges of a restart."""
 
+import os
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from helpers import DATA_DIR
@@ -14,6 +17,7 @@ from rollstats.streaming.carried import (clean_batches, keyed_state_batches, lat
                                          transaction_line_batches, waiting_averages, window_state)
 from rollstats.streaming.keyed import AVERAGES_SCHEMA, keyed_window_stream, restore_state_provider, use_rocksdb_state
 from rollstats.streaming.ledger import BatchLedger
+from rollstats.streaming.replay import arrival_parts, replay
 from rollstats.streaming.sources import payments_stream
 
 
@@ -48,21 +52,48 @@ def test_other_streams_read_tables_of_several_files(spark, split_tables, stream)
     assert stream(spark, split_tables).count() > 0
 
 
-def test_keyed_streams_read_bounded_batches(spark, split_tables, tmp_path, monkeypatch):
-    rows = payments.read_payments(spark, f"{split_tables}/payments.parquet").count()
-    whole = streams.stream_expiries(spark, split_tables).toPandas()
-    monkeypatch.setattr(streams, "KEYED_BATCH_ROWS", rows // 3 + 1)
-    monkeypatch.setattr(streams, "job_folder", lambda spark, job, fresh: str(tmp_path / job))
-    for stream, batch in ((streams.stream_rolling_average, payments.rolling_average_by_arrival),
-                          (streams.keyed_average_job, payments.backfill_user_averages)):
-        assert frames_match(stream(spark, split_tables).toPandas(), batch(spark, split_tables).toPandas(), ["seq"]) == []
-    assert frames_match(streams.stream_expiries(spark, split_tables).toPandas(), whole, ["seq"]) == []
-    for job in ("stream_keyed_averages", "stream_keyed_expiries", "keyed_average_job"):
-        landed = [spark.read.parquet(str(file)).agg(F.count("*"), F.min("arrival_ms"), F.max("arrival_ms")).first()
-                  for file in sorted((tmp_path / job / "landed").glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)]
-        assert len(landed) == 3 and max(row[0] for row in landed) < rows / 2
-        assert all(one[2] <= other[1] for one, other in zip(landed, landed[1:]))
-        assert len([*(tmp_path / job).glob("checkpoint/**/commits/[0-9]*")]) >= 3
+def in_parts(monkeypatch, folder):
+    """Bound batches to a few hundred rows, and give all landed files the same time."""
+    def land(table, parts, landing, run):
+        def run_on_equal_times(stream):
+            for file in Path(landing).glob("*.parquet"):
+                os.utime(file, (1_700_000_000, 1_700_000_000))
+            run(stream)
+        replayed.append(len(parts))
+        replay(table, parts, landing, run_on_equal_times)
+
+    replayed = []
+    monkeypatch.setattr(streams, "replay", land)
+    monkeypatch.setattr(streams, "USER_BATCH_ROWS", 400)
+    monkeypatch.setattr(streams, "BATCH_ROWS", 1200)
+    monkeypatch.setattr(streams, "job_folder", lambda spark, job, fresh: str(folder / job))
+    return replayed
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (streams.stream_rolling_average, payments.rolling_average_by_arrival),
+    (streams.keyed_average_job, payments.backfill_user_averages),
+    (streams.stream_global_rolling_average, payments.global_rolling_average_by_arrival),
+    (streams.stream_expiries, None),
+])
+def test_bounded_batches_give_the_same_rows_whatever_the_file_times(spark, split_tables, tmp_path, monkeypatch, stream, batch):
+    want = (batch or stream)(spark, split_tables).toPandas()
+    replayed = in_parts(monkeypatch, tmp_path)
+    assert frames_match(stream(spark, split_tables).toPandas(), want, ["seq"]) == []
+    assert replayed[0] >= 2
+    assert len([*tmp_path.glob("*/checkpoint/**/commits/[0-9]*")]) >= replayed[0]
+
+
+def test_parts_are_sized_by_the_busiest_user_and_keep_equal_times_together(spark):
+    # Made-up payments: a sends one every two minutes, ten others one in two hours.
+    rows = [(k, "a", 1.0, 0, 120_000 * k) for k in range(600)] + [
+        (1000 + k, f"u{k % 10}", 1.0, 0, 720_000 * k) for k in range(100)]
+    table = spark.createDataFrame(rows, PAYMENTS_SCHEMA)
+    parts = arrival_parts(table, 150, ["user_id"])
+    counts = [table.where(F.col("arrival_ms").between(*part)).groupBy("user_id").count().agg(F.max("count")).first()[0] for part in parts]
+    assert sum(counts) == 600 and max(counts) <= 300 and len(parts) >= 3
+    assert all(one[1] < other[0] for one, other in zip(parts, parts[1:]))
+    assert arrival_parts(table, 700) == [(0, 71_880_000)] and arrival_parts(table.limit(0), 5) == []
 
 
 def test_keyed_streams_take_an_empty_table(spark, tmp_path):
