@@ -19,9 +19,11 @@ PRIME = (1 << 31) - 1
 BASES = (1_000_003, 754_974_721)
 #: Bytes that are hashed or compared at once.
 CHUNK = 1 << 15
-#: A group of equal fingerprints is spread out beyond this many rows, or
-#: beyond a thousandth of all rows where that is more.
+#: A group of equal texts is spread out beyond this many rows, or beyond a
+#: hundred-thousandth of all rows where that is more.
 SPREAD_ROWS = 1000
+#: Into how many parts each group is cut where rows meet its totals.
+PARTS = 256
 
 
 @cache
@@ -37,7 +39,7 @@ def _powers(base: int) -> np.ndarray:
 
 def chunk_hash(chunk: np.ndarray, base: int) -> int:
     """The polynomial of one chunk of bytes."""
-    return int(np.dot(chunk, _powers(base)[CHUNK - len(chunk):])) % PRIME
+    return int(np.dot(chunk.astype(np.uint64), _powers(base)[CHUNK - len(chunk):])) % PRIME
 
 
 def combine(left: int, right: int, right_length: int, base: int) -> int:
@@ -47,7 +49,7 @@ def combine(left: int, right: int, right_length: int, base: int) -> int:
 
 def fingerprint(text: bytes) -> int:
     """62 bits that depend on every byte; chunks are hashed apart and combined."""
-    data = np.frombuffer(text, np.uint8).astype(np.uint64)
+    data = np.frombuffer(text, np.uint8)
     chunks = [data[start : start + CHUNK] for start in range(0, len(data), CHUNK)]
     packed = 0
     for base in BASES:
@@ -66,7 +68,8 @@ def same_text(one: bytes, other: bytes) -> bool:
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    return pa.array([fingerprint(text.lower()) for text in utf8(texts)], pa.int64())
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    return pa.array([fingerprint(text.lower()) for part in slices([batch]) for text in utf8(part.column("text"))], pa.int64())
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,49 +103,91 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _first_of_each(columns: list[str]):
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first row of each text; rows arrive group by group, as for :func:`_compare`."""
+        group, leader, others = None, b"", set()
+        for batch in slices(batches):
+            keep = []
+            keys = zip(*(batch.column(c).to_pylist() for c in ("print", "spread", "stands_in")), strict=True)
+            for place, (text, (value, spread, stands_in)) in enumerate(zip(utf8(batch.column("text")), keys, strict=True)):
+                text = text.lower()
+                if group != (value, spread):
+                    group, leader, others, new = (value, spread), text, set(), True
+                elif same_text(leader, text):
+                    new = False
+                else:
+                    digest = hashlib.sha256(text).digest()
+                    new = digest not in others
+                    others.add(digest)
+                if new and not stands_in:
+                    keep.append(place)
+            kept = batch.take(pa.array(keep, pa.int64()))
+            rest = kept.column("rest")
+            yield pa.RecordBatch.from_arrays([kept.column("text") if c == "text" else rest.field(c) for c in columns], columns)
+
+    return first_of_each
+
+
+def _meeting(docs: DataFrame) -> DataFrame:
+    """``print, spread, stands_in, doc_id, text, rest``, rows with equal fingerprints one after the other.
+
+    ``rest`` holds the columns other than ``text``.  Rows of a very frequent text are
+    spread over tasks, and the one with the largest id stands in for them in each; the
+    bound on such texts keeps their list short enough to broadcast.
+    """
+    rows = docs.select(
+        "doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("rest"),
+        F.xxhash64(ascii_lower(F.coalesce("text", F.lit("")))).alias("hash"),
+    )
+    limit = max(SPREAD_ROWS, docs.count() // 100_000)
+    frequent = (
+        rows.groupBy("hash")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("doc_id").alias("leader"))
+        .where(F.col("rows") > limit)
+        .select("hash", "leader", F.ceil(F.col("rows") / limit).cast("int").alias("parts"))
+    )
+    own = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).cast("int")
+    place = lambda part, stands_in: F.struct(part.alias("spread"), F.lit(stands_in).alias("stands_in"))
+    elsewhere = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != own)
+    places = F.when(
+        F.col("doc_id") == F.col("leader"), F.concat(F.array(place(own, False)), F.transform(elsewhere, lambda part: place(part, True)))
+    ).otherwise(F.array(place(own, False)))
+    return (
+        rows.withColumn("print", F.arrow_udf(_fingerprints, "long")("text"))
+        .join(F.broadcast(frequent), "hash", "left")
+        .select("print", F.explode(places).alias("place"), "doc_id", "text", "rest")
+        .select("print", "place.*", "doc_id", "text", "rest")
+        .repartition("print", "spread")
+        .sortWithinPartitions("print", "spread", F.desc("stands_in"), F.desc("doc_id"))
+    )
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Which documents are equal after lower-casing A-Z, and which one stays.
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Texts are fingerprinted
     where they lie.  Equal fingerprints meet in one sorted stretch of a
     partition, where each text is compared chunk by chunk with the group's
-    first.  A fingerprint with very many rows is spread over tasks, and the text
-    of its largest id is sent to each of them; at most a thousand fingerprints
-    can be that frequent, so their list is broadcast.
+    first.
 
     Returns one row for each input row: ``doc_id, keep_id, group_size, kept,
     text_sha256``.  The row with the largest id stays; a null id counts as
     smallest, and of rows that repeat both id and text one stays.  A null text
     equals an empty one.  Other input columns are ignored.
     """
-    fingerprint_of = F.arrow_udf(_fingerprints, "long")
-    texts = docs.select("doc_id", "text").withColumn("print", fingerprint_of("text"))
-    limit = max(SPREAD_ROWS, docs.count() // 1000)
-    frequent = (
-        texts.groupBy("print")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("doc_id").alias("leader"))
-        .where(F.col("rows") > limit)
-        .withColumn("parts", F.ceil(F.col("rows") / SPREAD_ROWS).cast("int"))
-    )
-    own = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).cast("int")
-    is_leader = F.coalesce(F.col("doc_id") == F.col("leader"), F.lit(False))
-    everywhere = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: F.struct(part.alias("spread"), F.lit(True).alias("stands_in")))
-    spread = (
-        texts.join(F.broadcast(frequent), "print", "left")
-        .withColumn("place", F.array(F.struct(own.alias("spread"), F.lit(False).alias("stands_in"))))
-        .withColumn("place", F.explode(F.when(is_leader, F.concat("place", everywhere)).otherwise(F.col("place"))))
-        .select("print", "place.*", "doc_id", "text")
-    )
     compared = materialise(
-        spread.repartition("print", "spread")
-        .sortWithinPartitions("print", "spread", F.desc("stands_in"), F.desc("doc_id"))
-        .mapInArrow(_compare, "doc_id long, text_sha256 string, first_of_id boolean"),
+        _meeting(docs.select("doc_id", "text")).drop("rest")
+        .mapInArrow(_compare, "doc_id long, text_sha256 string, first_of_id boolean")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")),
         "compared-texts",
     )
-    groups = compared.groupBy("text_sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+    # Rows meet their group's totals part by part, so that a large group is joined in many tasks.
+    parts = compared.groupBy("text_sha256", "part").agg(F.max("doc_id").alias("largest"), F.count(F.lit(1)).alias("rows"))
+    groups = parts.groupBy("text_sha256").agg(
+        F.max("largest").alias("keep_id"), F.sum("rows").alias("group_size"), F.collect_list("part").alias("parts")
     )
-    return compared.join(groups, "text_sha256").select(
+    return compared.join(groups.withColumn("part", F.explode("parts")), ["text_sha256", "part"]).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -152,14 +197,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` drops, columns unchanged."""
-    kept = exact_duplicates(docs).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest")
-    )
-    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))).cast("binary"), 256)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_id"), digest.alias("_digest"))
-    return (
-        rows.join(kept, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")))
-        .dropDuplicates(["_kept_id", "_kept_digest"])
-        .select("row.*")
-    )
+    """``docs`` without the rows that :func:`exact_duplicates` drops, columns unchanged.
+
+    The rows travel with their texts, so each is shuffled once.
+    """
+    return _meeting(docs).mapInArrow(_first_of_each(docs.columns), docs.schema)

@@ -24,13 +24,16 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
 def with_places(table: DataFrame) -> DataFrame:
     """``table`` with ``place``: its rows numbered from 0 in the order they were written in.
 
+    A column ``place`` that it has already is replaced.
     ``table`` must come straight from a Parquet folder that Spark wrote.  There,
     the numbers in the file names follow the order, as do the rows of each file.
     """
-    rows = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = table.select(
+        F.struct(*(c for c in table.columns if c != "place")).alias("row"),
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"),
+    )
+    files = rows.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
     # File numbers beyond five digits make the name longer.
-    earlier = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    placed = rows.join(F.broadcast(starts), "_file").withColumn("place", F.col("_start") + F.col("_index"))
-    return placed.drop("_file", "_index", "_start")
+    earlier = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    return rows.join(F.broadcast(starts), "file").select("row.*", (F.col("start") + F.col("index")).alias("place"))

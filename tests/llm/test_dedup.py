@@ -35,6 +35,8 @@ def test_exact_duplicates(spark, docs, monkeypatch, spread_rows):
     }
     got = [tuple(row) for row in exact_dedup.exact_duplicates(docs(rows)).collect()]
     assert len(got) == len(rows) and set(got) == want
+    left = exact_dedup.drop_exact_duplicates(docs(rows))
+    assert sorted(row.doc_id for row in left.collect()) == sorted(row[0] for row in want if row[3])
 
 
 def test_texts_with_equal_fingerprints_are_compared():
