@@ -45,13 +45,15 @@ def window_deltas(
     tiebreak: Sequence[str] = ("seq",),
     carry: Sequence[str] = (),
     identity: Sequence[str] = (),
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Enter and leave deltas of every transaction for one window rule.
 
     The rule parameters may be Python values or per-row columns, so one sweep
     can evaluate many window definitions at once.  Output columns: ``keys``,
     ``_t`` ``_k`` ``*tiebreak`` ``_sub`` (the sort position), the amount
-    parts, ``_out`` (true on enter rows), ``carry`` (set on enter rows) and
+    parts, ``also`` (whole numbers to add up beside them), ``_out`` (true on enter
+    rows), ``carry`` (set on enter rows) and
     ``identity`` as ``_id_*`` columns on every row, so that only the deltas of
     copies of one transaction are exact repeats.
     """
@@ -80,6 +82,7 @@ def window_deltas(
             *[F.when(own_pos, F.col(c)).alias(c) for c in tiebreak],
             sub.alias("_sub"),
             *parts,
+            *[F.when(counted, F.col(c) if enter else F.negate(c)).otherwise(F.lit(0)).alias(c) for c in also],
             F.lit(enter).alias("_out"),
             (F.lit(True) if enter else counted & expire_t.isNotNull()).alias("_keep"),
             *[F.col(c).alias("_id_" + c) for c in identity],
@@ -94,7 +97,7 @@ def window_deltas(
         "_in_" + p: part for p, part in zip(PARTS, amount_parts(F.col("amount"), present=counted))})
     d = split.select(*keys, F.explode(F.array(row("enter"), row("leave"))).alias("_d"))
     d = d.select(*keys, "_d.*").filter(F.col("_keep")).drop("_keep")
-    return d.select(*keys, "_t", "_k", *tiebreak, "_sub", *PARTS, "_out", *carry_extra,
+    return d.select(*keys, "_t", "_k", *tiebreak, "_sub", *PARTS, *also, "_out", *carry_extra,
                     *["_id_" + c for c in identity])
 
 
@@ -111,6 +114,7 @@ def trailing_window(
     bucket_ms: int = DEFAULT_BUCKET_MS,
     copies: bool = False,
     own: bool = True,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Window sum, count and average for every transaction under one rule.
 
@@ -122,20 +126,22 @@ def trailing_window(
     exchange rather than by a shuffle of their own.  ``own=False`` leaves each
     row out of its own window; ``carry`` must then hold ``amount``, every row has
     to count for itself otherwise, and a row alone in its window gives no row.
+    ``also`` names long columns whose sums over the window are returned too.
     """
     identity = list(dict.fromkeys([*tiebreak, *carry])) if copies else []
     d = window_deltas(tx, ttl_ms=ttl_ms, closed=closed, arrival_clock=arrival_clock,
-                      keyed=keyed, keys=keys, tiebreak=tiebreak, carry=carry, identity=identity)
+                      keyed=keyed, keys=keys, tiebreak=tiebreak, carry=carry, identity=identity, also=also)
     order = ["_k", *[c for c in tiebreak if c not in keys], "_sub"]
-    swept = running_totals(d, keys, "_t", order, PARTS, bucket_ms, dedup=copies)
+    swept = running_totals(d, keys, "_t", order, [*PARTS, *also], bucket_ms, dedup=copies)
     if not own:
         swept = swept.filter("_out").withColumns(without_amount(F.col("amount")))
     out = swept.filter(F.col("_out") & (F.col("n") > 0))
-    return out.select(*carry, "n", finish_sum().alias("window_sum")).select(
+    return out.select(*carry, *also, "n", finish_sum().alias("window_sum")).select(
         *carry,
         "window_sum",
         F.col("n").alias("window_count"),
         average(F.col("window_sum"), F.col("n")).alias("average_value"),
+        *also,
     )
 
 

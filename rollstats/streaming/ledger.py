@@ -66,7 +66,7 @@ class BatchLedger:
 
     def read_table(self, spark: SparkSession, name: str, schema, before: int | None = None,
                    buckets: list[int] | None = None) -> DataFrame:
-        """The table that ``upsert`` keeps: the newest version of each bucket.
+        """A table kept in buckets, as ``upsert`` does: the newest version of each.
 
         ``before`` leaves out the versions from that batch on, ``buckets`` all
         other buckets.
@@ -75,7 +75,7 @@ class BatchLedger:
             schema = T.StructType.fromDDL(schema)
         if before == 0:
             return spark.createDataFrame([], schema)
-        versions = spark.read.schema("bucket int, batch_id long").parquet(self.path(name))
+        versions = spark.read.schema("bucket long, batch_id long").parquet(self.path(name))
         if before is not None:
             versions = versions.where(F.col("batch_id") < before)
         if buckets is not None:
