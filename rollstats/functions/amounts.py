@@ -7,9 +7,11 @@ them again drifts, so every amount is split into *parts* that add up exactly:
 
 * ``d0`` to ``d4``  the amount's binary digits in groups of 26 bits, as whole
   numbers: ``amount = d0 * 2**-38 + d1 * 2**-12 + ... + d4 * 2**66 + rest``,
-* ``rest``  what lies below 2**-39, and the whole of an amount from 2**92 on, as
-  a double.  An amount of 0.001 or more leaves at most 25 bits there, so these
-  too add up without rounding,
+* ``rest``  what lies below 2**-39, as a double.  An amount of 0.001 or more
+  leaves at most 25 bits there, so these too add up without rounding,
+* ``huge`` / ``nhuge``  the sum of the amounts from 2**92 on, as a double, and
+  their number.  These may be added with rounding, but once the last one has left
+  the window nothing of them counts,
 * ``n``     number of rows,
 * ``nan``   number of NaN amounts,
 * ``pinf`` / ``ninf`` number of +Infinity / -Infinity amounts.
@@ -29,10 +31,11 @@ DIGIT_BITS = 26
 # Weight of each group of digits, as a power of two.
 EXPONENTS = tuple(range(-38, 92, DIGIT_BITS))
 DIGITS = tuple(f"d{i}" for i in range(len(EXPONENTS)))
-# From here on an amount has no digits, only ``rest``.
+# From here on an amount has no digits and is added as it is.
 LIMIT = 2.0 ** (EXPONENTS[-1] + DIGIT_BITS)
 
-PARTS = (*DIGITS, "rest", "n", "nan", "pinf", "ninf")
+PARTS = (*DIGITS, "rest", "huge", "nhuge", "n", "nan", "pinf", "ninf")
+DOUBLES = ("rest", "huge")
 
 
 def amount_parts(amount: Column, sign: int = 1, present: Column | None = None) -> list[Column]:
@@ -43,14 +46,16 @@ def amount_parts(amount: Column, sign: int = 1, present: Column | None = None) -
     """
     infinity = F.lit(float("inf"))
     finite = ~F.isnan(amount) & (F.abs(amount) != infinity)
-    a = F.when(finite & (F.abs(amount) < F.lit(LIMIT)), amount).otherwise(F.lit(0.0))
+    huge = finite & (F.abs(amount) >= F.lit(LIMIT))
+    a = F.when(finite & ~huge, amount).otherwise(F.lit(0.0))
     # The amount in units of each weight; scaling by powers of two is exact.
     units = [F.rint(a * F.lit(2.0 ** -e)) for e in EXPONENTS]
     above = [u * F.lit(2.0 ** DIGIT_BITS) for u in units[1:]]
     digits = [u - higher for u, higher in zip(units, above)] + [units[-1]]
-    rest = F.when(finite, amount - units[0] * F.lit(2.0 ** EXPONENTS[0])).otherwise(F.lit(0.0))
+    rest = a - units[0] * F.lit(2.0 ** EXPONENTS[0])
     cols = [
-        *[d.cast("long") for d in digits], rest, F.lit(1).cast("long"), F.isnan(amount).cast("long"),
+        *[d.cast("long") for d in digits], rest, F.when(huge, amount).otherwise(F.lit(0.0)), huge.cast("long"),
+        F.lit(1).cast("long"), F.isnan(amount).cast("long"),
         (amount == infinity).cast("long"), (amount == -infinity).cast("long"),
     ]
     if sign != 1:
@@ -62,7 +67,7 @@ def amount_parts(amount: Column, sign: int = 1, present: Column | None = None) -
 
 def zero_parts() -> list[Column]:
     """Parts of a row that holds no amount (a marker or query row)."""
-    return [(F.lit(0.0) if p == "rest" else F.lit(0).cast("long")).alias(p) for p in PARTS]
+    return [(F.lit(0.0) if p in DOUBLES else F.lit(0).cast("long")).alias(p) for p in PARTS]
 
 
 def without_amount(amount: Column) -> dict[str, Column]:
@@ -74,7 +79,8 @@ def finish_sum() -> Column:
     """The window sum as a double from summed parts.
 
     NaN if the window holds a NaN or both infinities, an infinity if it holds
-    only that one, otherwise the exact sum, rounded once.
+    only that one, otherwise the exact sum, rounded once.  With amounts from 2**92
+    on, which may have been rounded before, it is close to that.
     """
     base, half = 2 ** DIGIT_BITS, 2 ** (DIGIT_BITS - 1)
     # Carry what exceeds a group of digits into the next, lowest first.
@@ -97,7 +103,8 @@ def finish_sum() -> Column:
         .when(F.col("pinf") > 0, F.lit(float("inf")))
         .when(F.col("ninf") > 0, F.lit(float("-inf")))
         .otherwise(F.lit(0.0)))
-    return total + (lost + F.col("rest")) + special
+    huge = F.when(F.col("nhuge") > 0, F.col("huge")).otherwise(F.lit(0.0))
+    return total + (lost + F.col("rest")) + huge + special
 
 
 def exact_sum_agg(amount: Column) -> list[Column]:

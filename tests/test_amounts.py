@@ -48,6 +48,11 @@ def test_an_amount_alone_in_its_window_is_its_sum(spark):
 
 def test_a_huge_amount_stops_mattering_once_it_has_left(spark):
     assert sums(rolling_average(transactions(spark, [1e40, 1e22, 1e22, 0.1]), 2000)) == [1e40, 1e40, 2e22, 1e22]
+    # Two overlap, so that their sum is rounded; nor may a sum beyond all doubles last.
+    got = sums(rolling_average(transactions(spark, [1e30, 1.1e29, 2.0, 2.0, 1.7e308, 1.7e308, 3.0, 3.0, 3.0]), 3000))
+    assert got[4:6] == [1.7e308, math.inf] and got[8] == 9.0
+    got = sums(rolling_average(transactions(spark, [1e30, 1.1e29, 2.0, 2.0, 2.0]), 2000))
+    assert got[0] == 1e30 and got[3:] == [4.0, 4.0]
 
 
 def test_infinities_and_nan_count_while_they_are_in_the_window(spark):
