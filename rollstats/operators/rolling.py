@@ -27,7 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.amounts import PARTS, amount_parts, average, finish_sum, without_amount
-from .sweep import DEFAULT_BUCKET_MS, running_totals
+from .sweep import DEFAULT_BUCKET_MS, bucket_of, bucket_totals, running_totals
+
+# For windows up to this long, buckets are made long enough to reach over one end only.
+SHORT_TTL_MS = 60_000
 
 
 def _as_col(v) -> Column:
@@ -46,6 +49,7 @@ def window_deltas(
     carry: Sequence[str] = (),
     identity: Sequence[str] = (),
     also: Sequence[str] = (),
+    carried_by: int | None = None,
 ) -> DataFrame:
     """Enter and leave deltas of every transaction for one window rule.
 
@@ -56,6 +60,9 @@ def window_deltas(
     rows), ``carry`` (set on enter rows) and
     ``identity`` as ``_id_*`` columns on every row, so that only the deltas of
     copies of one transaction are exact repeats.
+
+    With ``carried_by``, a row that is still in the window when its time bucket of
+    that many ms ends enters once more at the start of the next.
     """
     ttl, closed_c, arrival_c, keyed_c = map(_as_col, (ttl_ms, closed, arrival_clock, keyed))
     # A key column is constant within a sweep partition, so it adds nothing
@@ -69,22 +76,32 @@ def window_deltas(
     stale = arrival_c & F.coalesce(expire_t <= arr, F.lit(False))
     counted = ~stale | keyed_c
 
+    leaves = counted & expire_t.isNotNull()
+    if carried_by is not None:
+        bucket = bucket_of(enter_t, carried_by)
+        next_start = F.try_multiply(bucket + 1, F.lit(carried_by))
+        goes_on = counted & next_start.isNotNull() & F.coalesce(bucket_of(expire_t, carried_by) > bucket, F.lit(True))
+
     def row(kind: str) -> Column:
         enter = kind == "enter"
-        own_pos = F.lit(True) if enter else stale
-        t = enter_t if enter else F.when(stale, arr).otherwise(expire_t)
-        k = F.lit(1) if enter else F.when(stale, F.lit(1)).otherwise(F.lit(0))
-        sub = F.lit(0) if enter else F.lit(1)
-        parts = [(F.col("_in_" + p) if enter else F.negate("_in_" + p)).alias(p) for p in PARTS]
+        adds = kind != "leave"
+        own_pos = {"enter": F.lit(True), "leave": stale, "carried": F.lit(False)}[kind]
+        if kind == "carried":
+            t, k = next_start, F.lit(-1)
+        else:
+            t = enter_t if enter else F.when(stale, arr).otherwise(expire_t)
+            k = F.lit(1) if enter else F.when(stale, F.lit(1)).otherwise(F.lit(0))
+        sub = F.lit(0) if adds else F.lit(1)
+        parts = [(F.col("_in_" + p) if adds else F.negate("_in_" + p)).alias(p) for p in PARTS]
         fields = [
             t.cast("long").alias("_t"),
             k.alias("_k"),
             *[F.when(own_pos, F.col(c)).alias(c) for c in tiebreak],
             sub.alias("_sub"),
             *parts,
-            *[F.when(counted, F.col(c) if enter else F.negate(c)).otherwise(F.lit(0)).alias(c) for c in also],
+            *[F.when(counted, F.col(c) if adds else F.negate(c)).otherwise(F.lit(0)).alias(c) for c in also],
             F.lit(enter).alias("_out"),
-            (F.lit(True) if enter else counted & expire_t.isNotNull()).alias("_keep"),
+            (F.lit(True) if enter else leaves if not adds else goes_on).alias("_keep"),
             *[F.col(c).alias("_id_" + c) for c in identity],
             *[(F.col(c) if enter else F.lit(None).cast(tx.schema[c].dataType)).alias(c)
               for c in carry if c not in tiebreak and c not in keys],
@@ -95,7 +112,8 @@ def window_deltas(
     # Both rows of a transaction share its parts.
     split = tx.withColumns({
         "_in_" + p: part for p, part in zip(PARTS, amount_parts(F.col("amount"), present=counted))})
-    d = split.select(*keys, F.explode(F.array(row("enter"), row("leave"))).alias("_d"))
+    kinds = ["enter", "leave"] + (["carried"] if carried_by is not None else [])
+    d = split.select(*keys, F.explode(F.array(*map(row, kinds))).alias("_d"))
     d = d.select(*keys, "_d.*").filter(F.col("_keep")).drop("_keep")
     return d.select(*keys, "_t", "_k", *tiebreak, "_sub", *PARTS, *also, "_out", *carry_extra,
                     *["_id_" + c for c in identity])
@@ -129,10 +147,18 @@ def trailing_window(
     ``also`` names long columns whose sums over the window are returned too.
     """
     identity = list(dict.fromkeys([*tiebreak, *carry])) if copies else []
+    # By event time a short window reaches one bucket further at most: its rows are
+    # carried over, and no totals of earlier buckets are needed.
+    event_clock = arrival_clock is False and isinstance(ttl_ms, int)
+    if event_clock and ttl_ms <= SHORT_TTL_MS:
+        bucket_ms = max(bucket_ms, 2 * ttl_ms)
+    short = event_clock and ttl_ms < bucket_ms
     d = window_deltas(tx, ttl_ms=ttl_ms, closed=closed, arrival_clock=arrival_clock,
-                      keyed=keyed, keys=keys, tiebreak=tiebreak, carry=carry, identity=identity, also=also)
+                      keyed=keyed, keys=keys, tiebreak=tiebreak, carry=carry, identity=identity, also=also,
+                      carried_by=bucket_ms if short else None)
     order = ["_k", *[c for c in tiebreak if c not in keys], "_sub"]
-    swept = running_totals(d, keys, "_t", order, [*PARTS, *also], bucket_ms, dedup=copies)
+    totals = bucket_totals if short else running_totals
+    swept = totals(d, keys, "_t", order, [*PARTS, *also], bucket_ms, dedup=copies)
     if not own:
         swept = swept.filter("_out").withColumns(without_amount(F.col("amount")))
     out = swept.filter(F.col("_out") & (F.col("n") > 0))

@@ -61,6 +61,30 @@ def bucket_of(time_col: str | Column, bucket_ms: int) -> Column:
     return F.floor(t / F.lit(bucket_ms)).cast("long")
 
 
+def _in_buckets(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """``values`` as running totals within each key and bucket."""
+    within = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.select(*[c for c in rows.columns if c not in values], *[F.sum(v).over(within).alias(v) for v in values])
+
+
+def bucket_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    dedup: bool = False,
+) -> DataFrame:
+    """As ``running_totals``, but each bucket starts from zero.
+
+    One exchange of the rows by ``(key, bucket)`` is all it takes.
+    """
+    rows = df.withColumn(_BUCKET, bucket_of(time_col, bucket_ms)).repartition(*keys, _BUCKET)
+    return _in_buckets(rows.distinct() if dedup else rows, keys, [time_col, *order], values).drop(_BUCKET)
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -93,10 +117,7 @@ def running_totals(
     if dedup:
         rows = rows.distinct()
 
-    local_w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = rows.select(*[c for c in rows.columns if c not in values],
-                        *[F.sum(v).over(local_w).alias(v) for v in values])
+    local = _in_buckets(rows, keys, order, values)
 
     # Without copies to drop, totals are combined before they are shuffled.
     totals = (rows if dedup else source).groupBy(*keys, _BUCKET).agg(*[F.sum(v).alias(v) for v in values])

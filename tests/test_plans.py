@@ -42,6 +42,19 @@ def test_global_sweeps_split_rows_by_bucket(spark, name):
     assert re.search(r"hashpartitioning\(_bucket#\d+L?", text)
 
 
+@pytest.mark.parametrize("bucket_ms", [1000, 86_400_000])
+def test_short_event_time_windows_shuffle_rows_once(spark, monkeypatch, bucket_ms):
+    monkeypatch.setattr(payments, "bucket_ms", lambda *_: bucket_ms)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        text = plan(payments.rolling_average(spark, SAMPLE))
+    finally:
+        spark.conf.set(threshold, before)
+    assert text.count("Exchange") == 1 and "Join" not in text
+
+
 def test_snapshot_filters_reach_the_scan(spark):
     text = plan(payments.live_transactions(spark, SAMPLE))
     assert re.search(r"PushedFilters: \[[^\]]*arrival_ms", text)
