@@ -63,10 +63,10 @@ def scan_licenses(
     ``docs`` needs ``doc_id`` and ``text``.  Every rolling word pair of every
     text is hashed and joined to the positions of the same pair in the
     templates; a hit votes for the diagonal ``text position - template
-    position``.  Neighbouring diagonals of one template are merged, and a
-    merged span is kept when the votes cover enough distinct pairs of the
-    template within about its own length.  An exact phrase needs every pair on
-    a single diagonal.  Pairs are compared as words too, so that equal hashes
+    position``.  Each diagonal is merged with its neighbours, and kept when their
+    votes cover enough distinct pairs of the template.  These all lie within
+    about the template's length, whatever votes there are further off.  An exact
+    phrase needs every pair on a single diagonal.  Pairs are compared as words too, so that equal hashes
     alone prove nothing.
 
     The template table is as small as its parameters and is broadcast; only
@@ -109,22 +109,21 @@ def scan_licenses(
         F.max("word_at").alias("to_word"),
     )
     in_order = Window.partitionBy("row_id", "template", "exact").orderBy("diagonal")
+    near = in_order.rangeBetween(-DRIFT, DRIFT)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    with_near = lambda total, column: F.when(F.col("exact"), F.col(column)).otherwise(total(column).over(near))
+    kept = F.coalesce(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(COVERAGE), F.lit(False))
     passages = (
-        diagonals.withColumn(
-            "opens",
-            (F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > DRIFT, F.lit(True))).cast("int"),
+        diagonals.select(
+            "row_id", "doc_id", "n_words", "template", "label", "exact", "diagonal",
+            with_near(F.min, "from_word").alias("from_word"),
+            (with_near(F.max, "to_word") + 1).alias("to_word"),
+            (F.bit_count(with_near(F.bit_or, "found")) / F.col("pairs")).alias("share"),
         )
-        .withColumn("passage", F.sum("opens").over(in_order))
-        .groupBy("row_id", "doc_id", "n_words", "template", "label", "exact", "pairs", "passage")
-        .agg(
-            F.min("from_word").alias("from_word"),
-            (F.max("to_word") + 1).alias("to_word"),
-            F.bit_count(F.bit_or("found")).alias("covered"),
-        )
-        .withColumn("share", F.col("covered") / F.col("pairs"))
+        # Diagonals next to one that is kept already belong to the same passage.
+        .withColumn("last_kept", F.last(F.when(kept, F.col("diagonal")), ignorenulls=True).over(earlier))
+        .withColumn("opens", F.col("exact") | F.coalesce(F.col("diagonal") - F.col("last_kept") > DRIFT, F.lit(True)))
     )
-    within = F.col("to_word") - F.col("from_word") <= F.col("pairs") + 2 * DRIFT
-    kept = F.when(F.col("exact"), F.col("share") == 1).otherwise((F.col("share") >= COVERAGE) & within)
     place = F.when(kept & F.col("exact"), F.col("from_word"))
     joined = lambda label: F.array_join(F.sort_array(F.collect_set(label)), ",")
     return (
@@ -137,7 +136,7 @@ def scan_licenses(
             joined(F.when(kept, F.col("label"))).alias("labels"),
             F.coalesce(F.max(F.when(kept, F.col("share"))), F.lit(0.0)).alias("score"),
             F.sort_array(
-                F.collect_list(F.when(kept, F.struct("from_word", "to_word", "label", "share")))
+                F.collect_list(F.when(kept & F.col("opens"), F.struct("from_word", "to_word", "label", "share")))
             ).alias("spans"),
         )
         .select(
