@@ -10,7 +10,7 @@ import pytest
 from helpers import DATA_DIR
 from oracle import duckdb_over, frames_match
 
-from rollstats.plans import events, feed, landings, payments, streams
+from rollstats.plans import choices, events, feed, landings, payments, streams
 
 SQL_DIR = Path(__file__).parent.parent / "rollstats" / "plans" / "sql"
 
@@ -35,12 +35,14 @@ KEYS = {
     "events_progress_marks": ["seen"],
     "stream_window_state": ["user_id"],
     "latest_user_average": ["user_id"],
+    "payment_bursts": ["user_id", "started_ms"],
+    "alert_backtest_job": ["spec_id", "factor"],
 }
 STATED = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def query(name):
-    for module in (payments, events, feed, landings, streams):
+    for module in (payments, choices, events, feed, landings, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
