@@ -1,6 +1,8 @@
 """Printed record lines and reading them back."""
 
 import math
+import random
+import struct
 from decimal import Decimal
 
 import pytest
@@ -43,6 +45,17 @@ def test_doubles_print_as_the_jvm_does(spark):
     assert got == [jvm_double_text(v) for v in VALUES]
 
 
+def test_any_double_prints_with_its_shortest_digits(spark):
+    rng = random.Random(5)
+    values = [struct.unpack("<d", rng.randbytes(8))[0] for _ in range(5000)]
+    values += [k * 5e-324 for k in range(1, 2500)] + [2.0**k for k in range(-1074, 1024)]
+    values += [round(rng.uniform(-1e9, 1e9), 2) for _ in range(5000)]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "x double").select("x", double_text(F.col("x")).alias("text"))
+    assert "Python" not in df._jdf.queryExecution().executedPlan().toString().replace("PythonRDD", "")
+    wrong = [(r.x, r.text) for r in df.collect() if r.text != (None if r.x is None else jvm_double_text(r.x))]
+    assert wrong == []
+
+
 def parse(spark, lines):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     return [r[0] for r in df.select(parse_transaction_line(F.col("line"))).collect()]
