@@ -106,33 +106,36 @@ def lazy_expiries(
                       F.col("_by.by").alias("evicted_by_seq"))
 
 
-def state_after_expiry(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def state_after_expiry(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, copies: bool = False) -> DataFrame:
     """A user's window sum and count just after each expiry timer fires.
 
     One timer per user and distinct ``ts_ms`` t fires at ``t + ttl_ms``; at
     that moment the window holds the user's rows with ``t < ts_ms < t +
-    ttl_ms``.  Rows are first summed per ``(user_id, ts_ms)`` (map-side
-    partial aggregation), then each group yields an enter delta at t, a leave
-    delta at ``t + ttl_ms`` and a read-out at ``t + ttl_ms`` placed between
-    the leaves and the enters of that instant.
+    ttl_ms``.  Each row yields an enter delta at t, a leave delta at ``t +
+    ttl_ms`` and a read-out at ``t + ttl_ms``, placed between the leaves and the
+    enters of that instant.  Read-outs of one timer are exact repeats and count
+    once, and so do all deltas of repeated rows with ``copies=True``; repeats meet
+    in the one exchange that the sweep needs anyway.
     """
-    groups = tx.groupBy("user_id", "ts_ms").agg(
-        *[F.sum(c).alias(name) for c, name in zip(amount_parts(F.col("amount")), PARTS)])
+    own = F.col("seq") if copies else F.monotonically_increasing_id()
 
     def delta(t, k, sign, out):
         if sign == 0:
             parts = zero_parts()
         else:
-            parts = [(F.negate(p) if sign < 0 else F.col(p)).alias(p) for p in PARTS]
-        return F.struct(t.alias("_t"), F.lit(k).alias("_k"), *parts, F.lit(out).alias("_out"))
+            parts = [(F.negate("_in_" + p) if sign < 0 else F.col("_in_" + p)).alias(p) for p in PARTS]
+        return F.struct(t.alias("_t"), F.lit(k).alias("_k"), F.when(F.lit(not out), F.col("_own")).alias("_own"),
+                        *parts, F.lit(out).alias("_out"))
 
     fire = _later(F.col("ts_ms"), ttl_ms)
-    d = groups.select(
+    split = tx.select("user_id", "ts_ms", own.alias("_own"),
+                      *[part.alias("_in_" + p) for p, part in zip(PARTS, amount_parts(F.col("amount")))])
+    d = split.select(
         "user_id",
         F.explode(F.array(delta(F.col("ts_ms"), 2, 1, False), delta(fire, 0, -1, False),
                           delta(fire, 1, 0, True))).alias("_d"),
     ).select("user_id", "_d.*")
-    swept = running_totals(d, ["user_id"], "_t", ["_k"], PARTS, bucket_ms)
+    swept = running_totals(d, ["user_id"], "_t", ["_k"], PARTS, bucket_ms, dedup=True)
     return swept.filter("_out").select(
         "user_id",
         F.col("_t").alias("fired_at_ms"),

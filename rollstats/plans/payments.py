@@ -74,8 +74,8 @@ def lazy_expiries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_after_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user's 9 s window just after each expiry timer fires."""
-    return expiry.state_after_expiry(payments(spark, tables_dir), KEYED_TTL_MS,
-                                     bucket_ms=bucket_ms(spark, tables_dir))
+    return expiry.state_after_expiry(payments_with_copies(spark, tables_dir), KEYED_TTL_MS,
+                                     bucket_ms=bucket_ms(spark, tables_dir), copies=True)
 
 
 def live_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def test_sweeps_stay_in_the_jvm(spark, name):
     assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
+@pytest.mark.parametrize("name", ["format_transactions", "format_user_averages"])
+def test_lines_are_printed_in_the_jvm(spark, name):
+    assert "Python" not in plan(getattr(payments, name)(spark, SAMPLE))
+
+
 @pytest.mark.parametrize("name", ["rolling_average", "rolling_average_by_arrival", "state_after_expiry",
                                   "window_peak_occupancy"])
 def test_keyed_sweeps_never_use_a_single_partition(spark, name):
@@ -55,6 +60,12 @@ def test_short_event_time_windows_shuffle_rows_once(spark, monkeypatch, bucket_m
     assert text.count("Exchange") == 1 and "Join" not in text
 
 
+def test_state_after_expiry_shuffles_rows_once(spark):
+    text = plan(payments.state_after_expiry(spark, SAMPLE))
+    assert len(re.findall(r"REPARTITION_BY_COL", text)) <= 2  # rows feed two branches, which share one exchange
+    assert "hashpartitioning(seq" not in text
+
+
 def test_snapshot_filters_reach_the_scan(spark):
     text = plan(payments.live_transactions(spark, SAMPLE))
     assert re.search(r"PushedFilters: \[[^\]]*arrival_ms", text)
