@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.amounts import PARTS, amount_parts, finish_sum, zero_parts
-from .sweep import DEFAULT_BUCKET_MS, bucket_of, running_totals
+from .rolling import SHORT_TTL_MS
+from .sweep import DEFAULT_BUCKET_MS, bucket_of, bucket_totals, running_totals
 
 LAST_MS = 2**63 - 1
 
@@ -117,25 +118,29 @@ def state_after_expiry(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCK
     once, and so do all deltas of repeated rows with ``copies=True``; repeats meet
     in the one exchange that the sweep needs anyway.
     """
+    short = ttl_ms <= SHORT_TTL_MS
+    if short:  # A window then reaches over one end of a bucket at most.
+        bucket_ms = max(bucket_ms, 2 * ttl_ms)
     own = F.col("seq") if copies else F.monotonically_increasing_id()
+    enter, fire = F.col("ts_ms"), _later(F.col("ts_ms"), ttl_ms)
+    bucket = bucket_of(enter, bucket_ms)
 
-    def delta(t, k, sign, out):
+    def delta(t, k, sign, keep=None):
         if sign == 0:
             parts = zero_parts()
         else:
             parts = [(F.negate("_in_" + p) if sign < 0 else F.col("_in_" + p)).alias(p) for p in PARTS]
-        return F.struct(t.alias("_t"), F.lit(k).alias("_k"), F.when(F.lit(not out), F.col("_own")).alias("_own"),
-                        *parts, F.lit(out).alias("_out"))
+        return F.struct(t.alias("_t"), F.lit(k).alias("_k"), F.when(F.lit(sign != 0), F.col("_own")).alias("_own"),
+                        *parts, F.lit(sign == 0).alias("_out"), (F.lit(True) if keep is None else keep).alias("_keep"))
 
-    fire = _later(F.col("ts_ms"), ttl_ms)
+    deltas = [delta(enter, 2, 1), delta(fire, 0, -1), delta(fire, 1, 0)]
+    if short:  # A row whose timer fires in the next bucket enters once more at its start.
+        deltas.append(delta(F.try_multiply(bucket + 1, F.lit(bucket_ms)), -1, 1, bucket_of(fire, bucket_ms) > bucket))
     split = tx.select("user_id", "ts_ms", own.alias("_own"),
                       *[part.alias("_in_" + p) for p, part in zip(PARTS, amount_parts(F.col("amount")))])
-    d = split.select(
-        "user_id",
-        F.explode(F.array(delta(F.col("ts_ms"), 2, 1, False), delta(fire, 0, -1, False),
-                          delta(fire, 1, 0, True))).alias("_d"),
-    ).select("user_id", "_d.*")
-    swept = running_totals(d, ["user_id"], "_t", ["_k"], PARTS, bucket_ms, dedup=True)
+    d = split.select("user_id", F.explode(F.array(*deltas)).alias("_d")).select("user_id", "_d.*")
+    totals = bucket_totals if short else running_totals
+    swept = totals(d.filter("_keep").drop("_keep"), ["user_id"], "_t", ["_k"], PARTS, bucket_ms, dedup=True)
     return swept.filter("_out").select(
         "user_id",
         F.col("_t").alias("fired_at_ms"),
