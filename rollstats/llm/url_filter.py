@@ -7,24 +7,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of the Bloom filter, 64 bytes each: 4 MB, whatever the list's length.
-BLOCKS = 1 << 16
-#: Bits that each entry sets in its block.  The lowest 16 bits of its hash name
+#: Entries for each block of the Bloom filter, which has 64 bytes.
+BLOCK_ENTRIES = 32
+#: The filter has at most this many blocks, 32 MB.  Lists of over 17 million entries
+#: let more false hits through, which the join removes.
+MOST_BLOCKS = 1 << 19
+#: Bits that each entry sets in its block.  The lowest 19 bits of its hash name
 #: the block, and the next five times 9 bits name these.
 BITS = 5
+#: How many pages meet an entry in one task.
+PART_PAGES = 1_000_000
 
 
 def bloom_filter(entries: DataFrame) -> np.ndarray:
     """The filter over ``entry``, built by Spark: 8 words of 64 bits for each block."""
+    size = min(MOST_BLOCKS, 1 << (entries.count() // BLOCK_ENTRIES).bit_length())
     key = entries.select(F.xxhash64("entry").alias("hash"))
-    bits = F.array(*(F.shiftrightunsigned("hash", 16 + 9 * k).bitwiseAND(511) for k in range(BITS)))
-    set_bits = key.select(F.col("hash").bitwiseAND(BLOCKS - 1).alias("block"), F.explode(bits).alias("bit"))
+    bits = F.array(*(F.shiftrightunsigned("hash", 19 + 9 * k).bitwiseAND(511) for k in range(BITS)))
+    set_bits = key.select(F.col("hash").bitwiseAND(size - 1).alias("block"), F.explode(bits).alias("bit"))
     rows = (
         set_bits.groupBy("block", F.floor(F.col("bit") / 64).cast("int").alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("bits"))
         .toArrow()
     )
-    blocks = np.zeros((BLOCKS, 8), np.int64)
+    blocks = np.zeros((size, 8), np.int64)
     blocks[rows["block"].to_numpy(), rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return blocks.view(np.uint64)
 
@@ -40,10 +46,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFra
     list.
 
     Each page has a few canonical forms that an entry could have, one for each
-    parent domain and length of path.  A Bloom filter of fixed size, which goes
+    parent domain and length of path.  A Bloom filter of bounded size, which goes
     to every task, drops nearly all that are not listed; the rest meet the
     entries in an exact join, so that no false hit stays and lists may be of any
-    length.
+    length.  Pages under one entry, such as a whole top-level domain, are cut into
+    parts of bounded size for that join.
 
     Returns ``page_id, host, path, rule, verdict``; ``rule`` is null where only
     the list or nothing decides.  Each input row gives one output row.  A URL
@@ -64,8 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFra
     def possible(forms: pa.Array, hashes: pa.Array) -> pa.Array:
         """The forms of each page that may be listed."""
         number = hashes.flatten().to_numpy().view(np.uint64)
-        block = blocks[number & np.uint64(BLOCKS - 1)]
-        bit = (number[:, None] >> (16 + 9 * np.arange(BITS)).astype(np.uint64) & np.uint64(511)).astype(np.int64)
+        block = blocks[number & np.uint64(len(blocks) - 1)]
+        bit = (number[:, None] >> (19 + 9 * np.arange(BITS)).astype(np.uint64) & np.uint64(511)).astype(np.int64)
         word = np.take_along_axis(block, bit // 64, axis=1)
         hit = ((word >> (bit % 64).astype(np.uint64)) & np.uint64(1)).all(axis=1)
         ends = np.cumsum(forms.value_lengths().to_numpy())
@@ -93,10 +100,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFra
     hashed = urls.withColumn("forms", forms).withColumn("hashes", F.transform("forms", lambda form: F.xxhash64(form)))
     listed_forms = F.arrow_udf(possible, "array<string>")("forms", "hashes")
     found = hashed.select("row_id", "page_id", "host", "path", F.explode_outer(listed_forms).alias("entry"))
+    parts = pages.count() // PART_PAGES + 1
+    in_parts = entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return (
         # Pages without a possible hit get a key of their own, lest they all meet in one task.
         found.withColumn("entry", F.coalesce("entry", F.col("row_id").cast("string")))
-        .join(entries, "entry", "left")
+        .withColumn("part", F.pmod(F.xxhash64("row_id"), F.lit(parts)).cast("int"))
+        .join(in_parts, ["entry", "part"], "left")
         .groupBy("row_id", "page_id", "host", "path")
         .agg(F.max(F.when(F.col("verdict").isNotNull(), F.struct("is_rule", F.length("entry"), "entry", "verdict"))).alias("best"))
         .select(
