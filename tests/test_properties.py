@@ -11,7 +11,7 @@ from helpers import tx_frame
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from rollstats.operators import expiry, rolling
+from rollstats.operators import expiry, medians, rolling
 
 rows_strategy = st.lists(
     st.tuples(
@@ -106,3 +106,16 @@ def test_state_after_expiry_matches_brute_force(spark, raw, ttl, bucket):
         amts = [r[2] for r in rows if r[1] == user and t < r[3] < t + ttl]
         want[(user, t + ttl)] = (fsum_or_nan(amts) if amts else 0.0, len(amts))
     assert same(got, want)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(raw=rows_strategy, ttl=st.sampled_from([250, 1000]), bucket=st.sampled_from([333, 60_000]))
+def test_trailing_median_matches_brute_force(spark, raw, ttl, bucket):
+    rows = materialise(raw)
+    got = {r.seq: (r.median_amount, r.amount_count)
+           for r in medians.trailing_median(tx_frame(spark, rows), ttl, bucket_ms=bucket).collect()}
+    want = {}
+    for seq, user, _, ts, _ in rows:
+        amounts = sorted(r[2] for r in rows if r[1] == user and (r[3], r[0]) <= (ts, seq) and r[3] > ts - ttl and r[2] == r[2])
+        want[seq] = (amounts[(len(amounts) - 1) // 2] if amounts else None, len(amounts))
+    assert got == want
