@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sweep import DEFAULT_BUCKET_MS, running_totals
+from ..sources.payments import distinct_transactions
+from .sweep import DEFAULT_BUCKET_MS, MAX_BUCKET_MS, running_totals
+from .window_arrays import median_function
+
+# A user with more transactions than this is spread over tasks. Fewer take at most some 100 MB per million.
+USER_ROWS = 4_000_000
+MEDIANS_SCHEMA = "seq long, user_id string, ts_ms long, median_amount double, amount_count long"
 
 # Binary digits of an amount's rank that one sweep settles.
 DIGIT_BITS = 4
@@ -47,20 +53,38 @@ def _sweep(rows: DataFrame, asked: DataFrame, ttl_ms: int, group: Column, values
     return swept.where("_asks = 1").select(*asked.columns, *values)
 
 
-def trailing_median(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def trailing_median(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, user_rows: int = USER_ROWS) -> DataFrame:
     """Each user's median amount over the trailing window ending at every transaction, by event time.
 
     Returns ``seq, user_id, ts_ms, median_amount, amount_count``.  The window is that of
     :func:`~.rolling.rolling_average`.  NaN amounts are left out; of two middle amounts the
-    lower one is the median, and without any it is null.
+    lower one is the median, and without any it is null.  Exact repeats of a transaction count once.
+
+    Most users' rows fit in one task and are worked through there, after one shuffle.
+    Those of users with over ``user_rows`` rows are spread (see :func:`_by_digits`).
+    Needs the session's checkpoint folder.
+    """
+    tx = tx.select("seq", "user_id", "ts_ms", "amount")
+    # At most one user for every ``user_rows`` rows.
+    busy = tx.groupBy("user_id").count().where(F.col("count") > user_rows).select("user_id").checkpoint()
+    # Users are dealt to about as many parts as a day has buckets, times eight.
+    dealt = F.pmod(F.xxhash64("user_id"), F.lit(8 * max(1, MAX_BUCKET_MS // bucket_ms)))
+    medians = (tx.join(F.broadcast(busy), "user_id", "left_anti").withColumn("part", dealt)
+               .groupBy("part").applyInArrow(median_function(ttl_ms), MEDIANS_SCHEMA))
+    if busy.isEmpty():
+        return medians
+    return medians.unionByName(_by_digits(distinct_transactions(tx.join(F.broadcast(busy), "user_id", "left_semi")), ttl_ms, bucket_ms))
+
+
+def _by_digits(tx: DataFrame, ttl_ms: int, bucket_ms: int) -> DataFrame:
+    """Trailing medians of users whose rows don't fit in one task.
 
     Amounts are ranked once.  Then every transaction looks for the rank of its median digit
     by digit, highest first: a sweep counts the window's ranks that share the digits found
     so far by their next digit.  Each sweep is spread over tasks by user, digits and time,
     so neither a busy user nor a long window meets in one task, and the number of sweeps
-    grows with the logarithm of the rows.  Needs the session's checkpoint folder.
+    grows with the logarithm of the rows.
     """
-    tx = tx.select("seq", "user_id", "ts_ms", "amount")
     rows = _ranked(tx.where(~F.isnan("amount")))
     levels = max(1, -(-rows.count().bit_length() // DIGIT_BITS))
     asked = tx.select("seq", "user_id", "ts_ms", F.lit(0).cast("long").alias("group"),
