@@ -13,8 +13,9 @@ from pyspark.sql.utils import AnalysisException
 from rollstats.operators import expiry, rolling
 from rollstats.plans import feed, generator, payments, streams
 from rollstats.sources.payments import PAYMENTS_SCHEMA
-from rollstats.streaming.carried import (clean_batches, keyed_state_batches, latest_averages, out_of_order_average_batches,
-                                         transaction_line_batches, waiting_averages, window_state)
+from rollstats.streaming import carried
+from rollstats.streaming.carried import (clean_batches, global_average_batches, keyed_state_batches, latest_averages,
+                                         out_of_order_average_batches, transaction_line_batches, waiting_averages, window_state)
 from rollstats.streaming.keyed import AVERAGES_SCHEMA, keyed_window_stream, restore_state_provider, use_rocksdb_state
 from rollstats.streaming.ledger import BatchLedger
 from rollstats.streaming.replay import arrival_parts, replay
@@ -230,3 +231,22 @@ def test_live_job_judges_windows_by_the_wall_clock(spark):
             for k, j in enumerate(seen):
                 window = [i.amount for i in seen[:k] if i.ts_ms + ttl[profile] > j.clock_ms] + [j.amount]
                 assert len(window) == j.window_count and sum(window) == pytest.approx(j.window_sum)
+
+
+def test_rows_judged_at_one_moment_are_summed_in_several_tasks(spark, tmp_path, monkeypatch):
+    # Made-up payments: every third is long past, the others are dated far ahead and never leave.
+    rows = [(k, f"u{k % 2}", float(k), 0 if k % 3 == 0 else 2**62, 5) for k in range(1, 101)]
+    monkeypatch.setattr(carried, "ROWS_AT_ONCE", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ledger = BatchLedger(f"{tmp_path}/out")
+        step = global_average_batches(ledger, 3000, "processing")
+        for number, part in enumerate((rows[:60], rows[60:])):
+            step(spark.createDataFrame(part, PAYMENTS_SCHEMA), number)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = ledger.read_all(spark, "averages", AVERAGES_SCHEMA)
+    live = [k for k in range(1, 101) if k % 3]
+    assert {r.seq: (r.window_sum, r.window_count) for r in got.collect()} == {
+        j: (sum(k for k in live if k <= j), sum(k <= j for k in live)) for j in range(1, 101)}
+    assert got.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 40
