@@ -250,3 +250,28 @@ def test_rows_judged_at_one_moment_are_summed_in_several_tasks(spark, tmp_path,
     assert {r.seq: (r.window_sum, r.window_count) for r in got.collect()} == {
         j: (sum(k for k in live if k <= j), sum(k <= j for k in live)) for j in range(1, 101)}
     assert got.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 40
+
+
+def noted_plans(monkeypatch):
+    """The plan of each table that a ledger writes."""
+    plans, write = {}, BatchLedger.write
+
+    def noted(self, df, name, *rest, **kw):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(self, df, name, *rest, **kw)
+
+    monkeypatch.setattr(BatchLedger, "write", noted)
+    return plans
+
+
+def test_users_judged_at_one_moment_count_their_stale_rows_once(spark, tmp_path, monkeypatch):
+    # Made-up payments: every third is long past, the others are dated far ahead and never leave.
+    rows = [(k, f"u{k % 2}", float(k), 0 if k % 3 == 0 else 2**62, 5) for k in range(1, 61)]
+    monkeypatch.setattr(carried, "ROWS_AT_ONCE", 10)
+    plans = noted_plans(monkeypatch)
+    ledger = BatchLedger(f"{tmp_path}/out")
+    keyed_state_batches(ledger, 9000, "processing")(spark.createDataFrame(rows, PAYMENTS_SCHEMA), 0)
+    got = {r.seq: (r.window_sum, r.window_count) for r in ledger.read_all(spark, "averages", AVERAGES_SCHEMA).collect()}
+    windows = {j: [k for k in range(1, j + 1) if k % 2 == j % 2 and (k % 3 or k == j)] for j in range(1, 61)}
+    assert got == {j: (sum(window), len(window)) for j, window in windows.items()}
+    assert "_at" in plans["averages"]
