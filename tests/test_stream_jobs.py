@@ -275,3 +275,12 @@ def test_users_judged_at_one_moment_count_their_stale_rows_once(spark, tmp_path,
     windows = {j: [k for k in range(1, j + 1) if k % 2 == j % 2 and (k % 3 or k == j)] for j in range(1, 61)}
     assert got == {j: (sum(window), len(window)) for j, window in windows.items()}
     assert "_at" in plans["averages"]
+
+
+def test_printed_averages_are_not_found_again(spark, tmp_path, monkeypatch):
+    plans = noted_plans(monkeypatch)
+    step = global_average_batches(BatchLedger(f"{tmp_path}/out"), 3000, line_prefix="")
+    step(spark.createDataFrame([(1, "a", 1.0, 1000, 1000), (2, "b", 3.0, 1500, 1500)], PAYMENTS_SCHEMA), 0)
+    assert "Window" in plans["averages"] and "Window" not in plans["average_lines"]
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/out/average_lines").collect()) == [
+        "UserAverage(userId=a, averageValue=1.0)", "UserAverage(userId=b, averageValue=2.0)"]
