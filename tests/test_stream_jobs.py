@@ -284,3 +284,14 @@ def test_printed_averages_are_not_found_again(spark, tmp_path, monkeypatch):
     assert "Window" in plans["averages"] and "Window" not in plans["average_lines"]
     assert sorted(r.value for r in spark.read.text(f"{tmp_path}/out/average_lines").collect()) == [
         "UserAverage(userId=a, averageValue=1.0)", "UserAverage(userId=b, averageValue=2.0)"]
+
+
+def test_alerts_find_each_average_once(spark, tmp_path, monkeypatch):
+    # Made-up payments: the third is more than ten times the average of the others.
+    rows = [(1, "a", 1.0, 1000, 1000), (2, "a", 3.0, 1500, 1500), (3, "a", 50.0, 2000, 2000), (4, "a", float("nan"), 2500, 2500)]
+    plans = noted_plans(monkeypatch)
+    ledger = BatchLedger(f"{tmp_path}/out")
+    carried.spending_alert_batches(ledger, 9000)(spark.createDataFrame(rows, PAYMENTS_SCHEMA), 0)
+    alerts = ledger.read_all(spark, "alerts", carried.ALERTS_SCHEMA).drop("batch_id").collect()
+    assert [tuple(r) for r in alerts] == [(3, "a", 2000, 50.0, 2, 2.0)]
+    assert not [line for line in plans["alerts"].splitlines() if "Filter" in line and "pinf" in line and "shiftright" in line]
