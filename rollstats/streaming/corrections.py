@@ -50,9 +50,10 @@ def corrected_average_batches(ledger: BatchLedger, ttl_ms: int, stretch_ms: int
                                       also=[f"_of_{number}" for number in files])
             changed = F.greatest("revised_file_no", F.lit(None).cast("long"),
                                  *[F.when(F.col(f"_of_{number}") > 0, F.lit(number)) for number in files])
-            (windows.withColumn("revised_file_no", changed).drop(*[f"_of_{number}" for number in files])
-             .withColumn("bucket", bucket_of("ts_ms", stretch_ms)).where(_among(F.col("bucket"), touched))
-             .write.mode("overwrite").partitionBy("bucket").parquet(f"{ledger.path('averages')}/batch_id={batch_id}"))
+            corrected = (windows.withColumn("revised_file_no", changed).drop(*[f"_of_{number}" for number in files])
+                         .withColumn("bucket", bucket_of("ts_ms", stretch_ms)).where(_among(F.col("bucket"), touched)))
+            # Few files for each stretch: Spark parts only those that are large.
+            ledger.write_buckets(corrected.hint("rebalance", F.col("bucket")), "averages", batch_id)
         finally:
             landed.unpersist()
     return run

@@ -35,3 +35,9 @@ def test_late_rows_correct_stored_averages(spark, tmp_path):
 def test_files_may_share_a_batch(spark, tmp_path):
     apart, together = applied(spark, tmp_path / "one", [[1], [2], [3]])[-1], applied(spark, tmp_path / "two", [[], [1, 2, 3]])
     assert together == [[], apart]
+
+
+def test_each_batch_notes_the_stretches_it_wrote(spark, tmp_path):
+    applied(spark, tmp_path, [[1], [2], [3]])
+    versions = spark.read.parquet(f"{tmp_path}/averages_versions")
+    assert sorted(tuple(r) for r in versions.select("batch_id", "bucket").collect()) == [(0, 0), (0, 1), (1, 1), (2, 0), (2, 1)]
