@@ -107,7 +107,8 @@ def lazy_expiries(
                       F.col("_by.by").alias("evicted_by_seq"))
 
 
-def state_after_expiry(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, copies: bool = False) -> DataFrame:
+def state_after_expiry(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, copies: bool = False,
+                       tasks: int | None = None) -> DataFrame:
     """A user's window sum and count just after each expiry timer fires.
 
     One timer per user and distinct ``ts_ms`` t fires at ``t + ttl_ms``; at
@@ -116,7 +117,7 @@ def state_after_expiry(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCK
     ttl_ms`` and a read-out at ``t + ttl_ms``, placed between the leaves and the
     enters of that instant.  Read-outs of one timer are exact repeats and count
     once, and so do all deltas of repeated rows with ``copies=True``; repeats meet
-    in the one exchange that the sweep needs anyway.
+    in the one exchange that the sweep needs anyway, into ``tasks`` parts if given.
     """
     short = ttl_ms <= SHORT_TTL_MS
     if short:  # A window then reaches over one end of a bucket at most.
@@ -140,7 +141,7 @@ def state_after_expiry(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCK
                       *[part.alias("_in_" + p) for p, part in zip(PARTS, amount_parts(F.col("amount")))])
     d = split.select("user_id", F.explode(F.array(*deltas)).alias("_d")).select("user_id", "_d.*")
     totals = bucket_totals if short else running_totals
-    swept = totals(d.filter("_keep").drop("_keep"), ["user_id"], "_t", ["_k"], PARTS, bucket_ms, dedup=True)
+    swept = totals(d.filter("_keep").drop("_keep"), ["user_id"], "_t", ["_k"], PARTS, bucket_ms, dedup=True, tasks=tasks)
     return swept.filter("_out").select(
         "user_id",
         F.col("_t").alias("fired_at_ms"),
