@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import transaction_line
 from ..operators import expiry, reports, rolling, snapshot
 from ..sources.events import EVENT_IDENTITY, EVENT_TIEBREAK
-from .common import bucket_ms, events
+from .common import bucket_ms, events, task_count
 
 WEEK_MS = 604_800_000
 HOUR_MS = 3_600_000
@@ -47,7 +47,8 @@ def events_window_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def events_state_after_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's 7-day window just after each expiry timer fires."""
     return expiry.state_after_expiry(events(spark, tables_dir), WEEK_MS,
-                                     bucket_ms=bucket_ms(spark, tables_dir, "events"))
+                                     bucket_ms=bucket_ms(spark, tables_dir, "events"),
+                                     tasks=task_count(spark, tables_dir, "events"))
 
 
 def events_progress_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
