@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.amounts import PARTS, exact_sum_agg, finish_sum
-from .sweep import DEFAULT_BUCKET_MS, bucket_of
+from .sweep import DEFAULT_BUCKET_MS, bucket_of, by_bucket
 
 
-def bursts(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def bursts(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, tasks: int | None = None) -> DataFrame:
     """Each run of a user's transactions with less than ``ttl_ms`` between one and the next.
 
     Returns ``user_id, started_ms, ended_ms, transactions, total_amount``.  Runs are
     found in each time bucket of a user on its own.  Only the first and last run of
     a bucket can go on in another, so only these are looked at across a user's buckets.
+    ``tasks`` is the number of parts that the rows are shuffled into, if given.
     """
     def opens(order: Window) -> F.Column:
         gap = F.try_subtract("started_ms", F.lag("ended_ms").over(order))
@@ -24,7 +25,7 @@ def bursts(tx: DataFrame, ttl_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> Da
     cell = ["user_id", "_bucket"]
     rows = tx.select("user_id", "amount", F.col("ts_ms").alias("started_ms"), F.col("ts_ms").alias("ended_ms"),
                      bucket_of("ts_ms", bucket_ms).alias("_bucket"))
-    runs = (rows.withColumn("_run", opens(Window.partitionBy(*cell).orderBy("started_ms")))
+    runs = (by_bucket(rows, ["user_id"], tasks).withColumn("_run", opens(Window.partitionBy(*cell).orderBy("started_ms")))
             .groupBy(*cell, "_run").agg(F.min("started_ms").alias("started_ms"), F.max("ended_ms").alias("ended_ms"),
                                         *exact_sum_agg(F.col("amount")))
             .withColumn("_last", F.max("_run").over(Window.partitionBy(*cell))))

@@ -3,11 +3,12 @@
 import pytest
 from helpers import DATA_DIR
 
-from rollstats.plans import common, events, payments
+from rollstats.plans import choices, common, events, payments
 
 
 @pytest.mark.parametrize("query, table", [
-    (payments.state_after_expiry, "payments"), (events.events_state_after_expiry, "events")])
+    (choices.payment_bursts, "payments"), (payments.state_after_expiry, "payments"),
+    (events.events_state_after_expiry, "events")])
 def test_parts_grow_with_the_table(spark, monkeypatch, query, table):
     folder = str(DATA_DIR / "sf0.001")
     assert common.task_count(spark, folder, table) is None
